@@ -122,3 +122,26 @@ def explore_saved_annual_profiles(spark: SparkSession, data_dir: str, seed: int
         F.col("centroid").getItem(0).alias("centroid_temperature"),
         F.col("centroid").getItem(1).alias("centroid_humidity"),
     )
+
+
+def local_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local Outlier Factor of the seasonal mean vectors (30 neighbours,
+    contamination 0.05): ``station, lof, anomaly``."""
+    from station_profiles.operators import neighbours
+
+    return neighbours.outlier_labels(_cached(seasonal_vectors(spark, data_dir)), 30, 0.05)
+
+
+def outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations per outlier label: ``anomaly, n``."""
+    from station_profiles.operators import neighbours
+
+    return neighbours.outlier_counts(local_outlier_scores(spark, data_dir))
+
+
+def approx_local_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local Outlier Factor from approximate neighbours (two pivots, first n
+    candidates accepted), for very many stations: ``station, lof, anomaly``."""
+    from station_profiles.operators import neighbours
+
+    return neighbours.outlier_labels(_cached(seasonal_vectors(spark, data_dir)), 30, 0.05, approximate=True)
