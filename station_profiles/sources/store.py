@@ -56,7 +56,8 @@ class LoadStore:
 
     def applied_batches(self) -> DataFrame:
         """``batch_id`` of every batch some committed load applied."""
-        return self.commits().where(F.col("batch_id").isNotNull()).select("batch_id").distinct()
+        c = self.commits()
+        return c.where(F.col("batch_id").isNotNull() & (F.col("kind") != "epoch")).select("batch_id").distinct()
 
     def _commit(self, load: str, rows: list[tuple]) -> None:
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
@@ -71,22 +72,37 @@ class LoadStore:
             return None
         return self.spark.read.parquet(f"{self.path}/{part}").where(F.col("load").cast("string").isin(loads))
 
-    def append(self, data: DataFrame, batch_ids: DataFrame, extra: dict[str, DataFrame] | None = None) -> str | None:
+    def append(
+        self,
+        data: DataFrame,
+        batch_ids: DataFrame | list[int],
+        extra: dict[str, DataFrame] | None = None,
+        kind: str = "delta",
+    ) -> str | None:
         """Write one load and commit it as applying ``batch_ids``.
 
-        ``batch_ids`` is a one-column DataFrame; the ids are collected to write
-        the commit entry, so a load should cover a bounded number of batches
-        (jobs split large backlogs into several loads)."""
-        ids = [int(r[0]) for r in batch_ids.distinct().collect()]
+        ``batch_ids`` is a one-column DataFrame or a list; the ids are
+        collected to write the commit entry, so a load should cover a bounded
+        number of batches (jobs split large backlogs into several loads).
+        ``kind="epoch"`` records stream epochs instead of delivery batches."""
+        if isinstance(batch_ids, DataFrame):
+            ids = [int(r[0]) for r in batch_ids.distinct().collect()]
+        else:
+            ids = [int(b) for b in batch_ids]
         if not ids:
             return None
         load = new_load_id()
         data.write.parquet(f"{self.path}/data/load={load}")
         for name, df in (extra or {}).items():
             df.write.parquet(f"{self.path}/{name}/load={load}")
-        self._commit(load, [("delta", b, None) for b in ids])
+        self._commit(load, [(kind, b, None) for b in ids])
         return load
 
+    def applied_epochs(self) -> set[int]:
+        """Stream epochs already committed (a short list per stream)."""
+        rows = self.commits().where(F.col("kind") == "epoch").select("batch_id").distinct().collect()
+        return {int(r.batch_id) for r in rows}
+
     def compact(self, merged: DataFrame, batch_ids: list[int] | None = None) -> str:
         """Write ``merged`` (the state of all active loads, plus ``batch_ids``
         if given) as a base that replaces them.  Readers see either the old
