@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Executors may not have this package installed: ship its Python helpers
 # with the task instead of importing them there.
@@ -71,7 +72,7 @@ def _java_text(value: float) -> str | None:
     return f"{sign}{digits[0]}.{digits[1:] or '0'}E{exp10}"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _java_text_udf(values: pd.Series, missing: pd.Series) -> pd.Series:
     # Arrow hands nulls to pandas as NaN, so the null mask travels alongside.
     return pd.Series(
@@ -80,7 +81,7 @@ def _java_text_udf(values: pd.Series, missing: pd.Series) -> pd.Series:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _java_array_text_udf(values: pd.Series, missing: pd.Series, sep: pd.Series, null_text: pd.Series) -> pd.Series:
     out = []
     for arr, mask, sp, nt in zip(values, missing, sep, null_text):

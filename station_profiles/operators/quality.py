@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from station_profiles.operators.readings import is_complete
 
@@ -110,7 +111,7 @@ def _name_key(name: str | None) -> str | None:
     return unicodedata.normalize("NFC", name).strip().lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def name_key(names: pd.Series) -> pd.Series:
     """Lenient comparison key of a station name: Unicode NFC, surrounding
     white space trimmed, lower case.  Spark has no Unicode normalisation, so
