@@ -164,7 +164,7 @@ FEATURE_VECTORS_SQL = f"""
 WITH p AS ({SEASONAL_PROFILES_MEAN_SQL})
 SELECT station, list_concat(temperature, humidity) AS features FROM p
 WHERE list_count(list_concat(temperature, humidity)) = 24
-  AND NOT list_bool_or(list_transform(list_concat(temperature, humidity), x -> isnan(x) OR isinf(x)))
+  AND NOT list_bool_or(list_transform(list_concat(temperature, humidity), lambda x: isnan(x) OR isinf(x)))
 """
 
 PRESET_CENTROIDS_SQL = """
