@@ -7,16 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from station_profiles.operators import euclidean as eu
 from station_profiles.plans.clustering_job import run_clustering
 from station_profiles.plans.common import K, annual_vectors, with_centroid
-from station_profiles.plans.seasonal import cluster_view, preset
+from station_profiles.plans.seasonal import cluster_view, observations_from_lines, preset
 from station_profiles.session import new_work_dir
 from station_profiles.sources import tables
 
 
-def annual_run(spark: SparkSession, data_dir: str, init="preset", **kw):
-    if init == "preset":
+def annual_run(spark: SparkSession, data_dir: str, init="preset", obs=None, out=None, **kw):
+    if isinstance(init, str) and init == "preset":
         init = preset(spark, data_dir, "annual_preset")
-    out = new_work_dir(spark, "annual")
-    return run_clustering(spark, tables.observations(spark, data_dir), out, "annual", "mean", init, **kw)
+    out = out or new_work_dir(spark, "annual")
+    obs = tables.observations(spark, data_dir) if obs is None else obs
+    return run_clustering(spark, obs, out, "annual", "mean", init, **kw)
+
+
+def annual_clusters_from_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annual job from raw CSV reading lines: malformed lines
+    quarantined, yearly means, annual profiles, fixed seeds, member lists."""
+    out = new_work_dir(spark, "annual-lines")
+    obs = observations_from_lines(spark, data_dir, out)
+    return annual_run(spark, data_dir, obs=obs, out=f"{out}/job").members
 
 
 def annual_clusters_preset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,11 @@ def _save(df: DataFrame, path: str) -> DataFrame:
 
 def build_profiles(obs: DataFrame, kind: str, method: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     if kind == "seasonal":
-        period = _save(stats.monthly_stats(obs, method), f"{out_dir}/period_stats")
+        if method == "approx_median":
+            monthly = stats.approx_monthly_median(obs)
+        else:
+            monthly = stats.monthly_stats(obs, method)
+        period = _save(monthly, f"{out_dir}/period_stats")
         profiles = _save(stats.seasonal_profiles(period), f"{out_dir}/profiles")
     elif kind == "annual":
         if method != "mean":
@@ -93,9 +97,11 @@ def run_clustering(
     """Run the whole job into ``out_dir`` (which must not exist yet).
 
     ``init`` is a list of starting centroids (ids in list order) or
-    ``"random"`` for k stations drawn with ``seed``.
+    ``"random"`` for k stations drawn with ``seed``.  ``method`` is a monthly
+    statistic, or ``approx_median`` for medians with a bounded rank error.
     """
-    stats.check_method(method)
+    if method != "approx_median":
+        stats.check_method(method)
     if isinstance(init, str) and init != "random":
         raise ValueError(f"unknown init {init!r}; pass centroids or 'random'")
     period, profiles = build_profiles(obs, kind, method, out_dir)

@@ -20,11 +20,38 @@ def preset(spark: SparkSession, data_dir: str, seed_set: str) -> list[list[float
     return km.collect_centroids(km.preset_centroids(tables.centroid_seeds(spark, data_dir), seed_set))
 
 
-def seasonal_run(spark: SparkSession, data_dir: str, method: str = "mean", init="preset", **kw):
-    if init == "preset":
+def seasonal_run(spark: SparkSession, data_dir: str, method: str = "mean", init="preset", obs=None, out=None, **kw):
+    if isinstance(init, str) and init == "preset":
         init = preset(spark, data_dir, "seasonal_preset")
-    out = new_work_dir(spark, f"seasonal-{method}")
-    return run_clustering(spark, tables.observations(spark, data_dir), out, "seasonal", method, init, **kw)
+    out = out or new_work_dir(spark, f"seasonal-{method}")
+    obs = tables.observations(spark, data_dir) if obs is None else obs
+    return run_clustering(spark, obs, out, "seasonal", method, init, **kw)
+
+
+def observations_from_lines(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Parse every raw reading line; the malformed ones are saved with their
+    reason to ``out_dir/quarantine`` and the accepted ones returned."""
+    from station_profiles.sources import reading_lines
+
+    parsed = reading_lines.parse_lines(tables.reading_lines(spark, data_dir))
+    parsed.write.parquet(f"{out_dir}/parsed_lines")
+    saved = spark.read.parquet(f"{out_dir}/parsed_lines")
+    reading_lines.quarantined(saved).select("batch_id", "line_no", "line", "reason").write.parquet(f"{out_dir}/quarantine")
+    return reading_lines.accepted(saved).select("station", "ts", "temperature", "humidity")
+
+
+def seasonal_clusters_from_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasonal mean job from raw CSV reading lines: malformed lines
+    quarantined, then monthly means, preset seeds, member lists."""
+    out = new_work_dir(spark, "seasonal-lines")
+    obs = observations_from_lines(spark, data_dir, out)
+    return seasonal_run(spark, data_dir, "mean", obs=obs, out=f"{out}/job").members
+
+
+def approx_median_seasonal_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal job on approximate monthly medians (bounded rank error, fixed
+    memory per group) with the preset seeds: ``cluster_id, stations``."""
+    return seasonal_run(spark, data_dir, "approx_median").members
 
 
 def seasonal_clusters(spark: SparkSession, data_dir: str, method: str = "mean") -> DataFrame:

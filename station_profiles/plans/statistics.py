@@ -71,8 +71,16 @@ def wide_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """``station, features``: unscaled 24-value vectors without holes or
-    non-finite values.  ``feature_problems`` reports the others."""
-    return seasonal_vectors(spark, data_dir, "mean")
+    non-finite values.  The stations left out, with the reason, are saved
+    beside the vectors in a fresh folder below the checkpoint folder."""
+    from station_profiles.session import new_work_dir
+
+    out = new_work_dir(spark, "feature-vectors")
+    tagged = feat.with_features(seasonal_profiles_mean(spark, data_dir))
+    tagged.write.parquet(f"{out}/tagged")
+    saved = spark.read.parquet(f"{out}/tagged")
+    saved.where(F.col("problem").isNotNull()).select("station", F.col("problem").alias("reason")).write.parquet(f"{out}/left_out")
+    return saved.where(F.col("problem").isNull()).select("station", "features")
 
 
 def feature_problems(spark: SparkSession, data_dir: str) -> DataFrame:
