@@ -27,6 +27,11 @@ def saved_line_quarantine(spark: SparkSession, data_dir: str, layout: str) -> Da
     return profile_text.malformed(_parsed(spark, data_dir, layout))
 
 
+def seasonal_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed saved seasonal profile lines with the reason."""
+    return saved_line_quarantine(spark, data_dir, "seasonal")
+
+
 def read_seasonal_profile_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved seasonal profiles as ``station, temperature, humidity`` arrays."""
     return profile_text.well_formed(_parsed(spark, data_dir, "seasonal"), "station", "temperature", "humidity")
