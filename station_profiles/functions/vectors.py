@@ -1,17 +1,23 @@
 """Distance expressions between a vector column and a few centroids.
 
 Centroids are a handful of short vectors (k times d numbers), so they travel
-inside the expression as one array literal: executors evaluate distances
-without a join, a broadcast or a shuffle.  The literal is held by reference
-rather than spliced into generated code, so an iterative fit whose centroids
-change every iteration reuses the same compiled plan instead of compiling a
-new one per iteration, and wide or many centroids cannot overflow the
-generated-method size limit.  Sums run in coordinate order so that results
-are reproducible.
+inside the expression as one constant array: executors evaluate distances
+without a join, a broadcast or a shuffle.  The constant is held by
+reference rather than spliced into generated code, so an iterative fit
+whose centroids change every iteration reuses the same compiled plan, and
+wide or many centroids cannot overflow the generated-method size limit.
+
+The constant is written as one JSON text (Python's shortest round-trip
+digits, which read back exactly) and parsed with ``from_json``; the
+optimizer folds it into a single literal.  Building thousands of literal
+columns one by one, or analysing them as SQL array constructors, costs
+seconds per iteration.  Sums run in coordinate order so that results are
+reproducible.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -26,39 +32,62 @@ def check_metric(metric: str) -> str:
     return metric
 
 
+def _number(x: float) -> str:
+    x = float(x)
+    if not math.isfinite(x):
+        raise ValueError("centroid coordinates must be finite")
+    return repr(x)
+
+
+def _vector_json(centroid: Sequence[float]) -> str:
+    return "[" + ",".join(_number(x) for x in centroid) + "]"
+
+
+def vector_sql(centroid: Sequence[float]) -> str:
+    return f"from_json('{_vector_json(centroid)}', 'array<double>')"
+
+
 def vector_literal(centroid: Sequence[float]) -> Column:
-    return F.array(*[F.lit(float(x)) for x in centroid])
+    return F.expr(vector_sql(centroid))
+
+
+def centroids_sql(centroids: Sequence[Sequence[float]]) -> str:
+    text = "[" + ",".join(_vector_json(c) for c in centroids) + "]"
+    return f"from_json('{text}', 'array<array<double>>')"
 
 
 def centroids_literal(centroids: Sequence[Sequence[float]]) -> Column:
-    return F.array(*[vector_literal(c) for c in centroids])
+    return F.expr(centroids_sql(centroids))
+
+
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _distance_to(features: Column, centroid: Column, metric: str) -> Column:
-    if metric == "l1":
-        diffs = F.zip_with(features, centroid, lambda a, b: F.abs(a - b))
-    else:
-        diffs = F.zip_with(features, centroid, lambda a, b: (a - b) * (a - b))
-    return F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x)
+def _distance_sql(features: str, centroid_sql: str, metric: str) -> str:
+    term = "abs(a - b)" if metric == "l1" else "(a - b) * (a - b)"
+    return f"aggregate(zip_with({features}, {centroid_sql}, (a, b) -> {term}), 0D, (acc, x) -> acc + x)"
 
 
-def distance(features: Column, centroid: Sequence[float], metric: str) -> Column:
-    """Manhattan distance, or squared Euclidean distance for ``l2``."""
+def distance(features: str, centroid: Sequence[float], metric: str) -> Column:
+    """Manhattan distance, or squared Euclidean distance for ``l2``, between
+    the array column named ``features`` and one centroid."""
     check_metric(metric)
-    return _distance_to(features, vector_literal(centroid), metric)
+    return F.expr(_distance_sql(_quote(features), vector_sql(centroid), metric))
 
 
-def sq_euclidean(features: Column, centroid: Sequence[float]) -> Column:
+def sq_euclidean(features: str, centroid: Sequence[float]) -> Column:
     return distance(features, centroid, "l2")
 
 
-def distances(features: Column, centroids: Sequence[Sequence[float]], metric: str) -> Column:
+def distances(features: str, centroids: Sequence[Sequence[float]], metric: str) -> Column:
     """Array of distances to each centroid, in centroid order (squared for ``l2``)."""
     check_metric(metric)
-    return F.transform(centroids_literal(centroids), lambda c: _distance_to(features, c, metric))
+    body = _distance_sql(_quote(features), "c", metric)
+    return F.expr(f"transform({centroids_sql(centroids)}, c -> {body})")
 
 
-def nearest(features: Column, centroids: Sequence[Sequence[float]], metric: str) -> tuple[Column, Column]:
+def nearest(features: str, centroids: Sequence[Sequence[float]], metric: str) -> tuple[Column, Column]:
     """(index of the nearest centroid, its distance); the lowest index wins ties.
 
     For ``l2`` the returned distance is squared; callers take ``sqrt``.

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from station_profiles.functions.vectors import sq_euclidean
+from station_profiles.functions.vectors import distances
 from station_profiles.operators import kmeans as km
 
 # Exploration fits iterate until no coordinate moves by more than this, so
@@ -47,7 +47,7 @@ def kmeanspp_seeds(features: DataFrame, k: int, seed: int = 0) -> list[km.Vector
         raise ValueError("no feature vectors to seed from")
     centres = [list(map(float, first[0].features))]
     for draw in range(1, k):
-        d2 = F.array_min(F.array(*[sq_euclidean(F.col("features"), c) for c in centres])) if len(centres) > 1 else sq_euclidean(F.col("features"), centres[0])
+        d2 = F.array_min(distances("features", centres, "l2"))
         pick = (
             features.select("station", "features", d2.alias("d2"))
             .where(F.col("d2") > 0)
@@ -97,8 +97,7 @@ def elbow_curve(
     models = km.fit_many(features, [seeds[:k] for k in ks], "l2", tol, max_iter)
     sums = []
     for k, m in zip(ks, models):
-        per = [sq_euclidean(F.col("features"), c) for c in m.centroids]
-        best = per[0] if len(per) == 1 else F.array_min(F.array(*per))
+        best = F.array_min(distances("features", m.centroids, "l2"))
         sums.append(F.sum(best).alias(f"k{k}"))
     row = features.agg(*sums).collect()[0]
     return spark.createDataFrame([(k, float(row[f"k{k}"])) for k in ks], "k int, inertia double")

@@ -22,7 +22,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from station_profiles.functions.vectors import check_metric, nearest
+from station_profiles.functions.vectors import check_metric, distances, nearest
 
 Vector = list[float]
 
@@ -135,7 +135,7 @@ def assign_clusters(features: DataFrame, centroids: list[Vector], metric: str =
     ``distance`` (Manhattan sum, or Euclidean distance for ``l2``)."""
     check_metric(metric)
     _check_vectors(centroids)
-    idx, best = nearest(F.col("features"), centroids, metric)
+    idx, best = nearest("features", centroids, metric)
     dist = best if metric == "l1" else F.sqrt(best)
     return features.withColumn("cluster_id", idx).withColumn("distance", dist)
 
@@ -143,13 +143,20 @@ def assign_clusters(features: DataFrame, centroids: list[Vector], metric: str =
 def _update_multi(
     features: DataFrame, fits: list[list[Vector]], metric: str
 ) -> list[tuple[list[Vector], list[int]]]:
-    """One assignment plus mean update for several fits in a single pass."""
+    """One assignment plus mean update for several fits in a single pass.
+
+    Distances to all fits' centroids come from one expression; each fit
+    then takes the nearest of its own slice."""
     width = len(fits[0][0])
-    tagged = []
+    flat = [c for cents in fits for c in cents]
+    with_d = features.select("features", distances("features", flat, metric).alias("_d"))
+    tagged, start = [], 1
     for f, cents in enumerate(fits):
-        idx, _ = nearest(F.col("features"), cents, metric)
+        part = F.slice("_d", start, len(cents))
+        idx = (F.array_position(part, F.array_min(part)) - 1).cast("int")
         tagged.append(F.struct(F.lit(f).alias("fit"), idx.alias("cluster_id")))
-    assigned = features.select("features", F.inline(F.array(*tagged)))
+        start += len(cents)
+    assigned = with_d.select("features", F.inline(F.array(*tagged)))
     aggs = [F.count(F.lit(1)).alias("n")] + [
         F.avg(F.col("features").getItem(i)).alias(f"c{i}") for i in range(width)
     ]

@@ -126,7 +126,7 @@ def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     cents = run.model.centroids
     sq = F.lit(None).cast("double")
     for i, c in enumerate(cents):
-        sq = F.when(F.col("cluster_id") == i, sq_euclidean(F.col("features"), c)).otherwise(sq)
+        sq = F.when(F.col("cluster_id") == i, sq_euclidean("features", c)).otherwise(sq)
     labelled = km.assign_clusters(run.features, cents, "l1").withColumn("sq", sq)
     per = labelled.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("size"),
