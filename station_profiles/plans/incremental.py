@@ -120,3 +120,12 @@ def incremental_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     to a full rebuild."""
     readings = tables.readings(spark, data_dir).select("station", "ts", "temperature", "humidity", "batch_id")
     return refresh_profiles(spark, readings, new_work_dir(spark, "profile-refresh"))
+
+
+# Reference SQL (DuckDB): the latest delivered version of every station and time.
+MERGE_LATEST_SQL = """
+SELECT DISTINCT ON (station, ts) station, ts, temperature, humidity, wind_kmh, feed, batch_id, ingested_at
+FROM readings
+ORDER BY station, ts, ingested_at DESC, batch_id DESC, temperature DESC NULLS LAST, humidity DESC NULLS LAST,
+         wind_kmh DESC NULLS LAST, feed DESC NULLS LAST
+"""

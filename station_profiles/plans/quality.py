@@ -51,3 +51,58 @@ def profiles_saved_vs_computed(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = profile_text.parse_seasonal(tables.profile_lines(spark, data_dir, "seasonal"))
     saved = consistent_once(profile_text.well_formed(parsed, "station", "temperature", "humidity"), ["temperature", "humidity"])
     return q.profiles_compared(computed, saved)
+
+
+# Reference SQL (DuckDB) for the reports above, over views named like the tables.
+STATION_COVERAGE_SQL = """
+SELECT station, count(*) AS rows,
+       count(*) FILTER (WHERE temperature IS NOT NULL AND humidity IS NOT NULL) AS complete_rows,
+       min(ts) AS first_ts, max(ts) AS last_ts,
+       CAST(count(DISTINCT month(ts)) FILTER (WHERE temperature IS NOT NULL AND humidity IS NOT NULL) AS INTEGER) AS months_present,
+       CAST(count(DISTINCT year(ts)) FILTER (WHERE temperature IS NOT NULL AND humidity IS NOT NULL) AS INTEGER) AS years_present
+FROM readings GROUP BY station
+"""
+
+PROFILE_HOLES_SQL = """
+WITH m AS (
+  SELECT station, list(DISTINCT CAST(month(ts) AS INTEGER)) AS months FROM readings
+  WHERE temperature IS NOT NULL AND humidity IS NOT NULL GROUP BY station
+)
+SELECT station, list_filter(range(1, 13), lambda x: NOT list_contains(months, x))::INTEGER[] AS missing_months
+FROM m WHERE len(months) < 12
+"""
+
+DUPLICATE_READINGS_SQL = """
+WITH d AS (SELECT station, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM readings) GROUP BY station),
+     r AS (SELECT station, count(*) AS rows FROM readings GROUP BY station),
+     v AS (SELECT station, ts, count(*) AS versions
+           FROM (SELECT DISTINCT station, ts, temperature, humidity FROM readings) GROUP BY station, ts),
+     t AS (SELECT station, count(*) AS times, count(*) FILTER (WHERE versions > 1) AS conflicting_times
+           FROM v GROUP BY station)
+SELECT r.station, r.rows, d.distinct_rows, t.times, t.conflicting_times
+FROM r JOIN d USING (station) JOIN t USING (station)
+"""
+
+LATE_ARRIVAL_SQL = """
+SELECT feed, count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(ts) > 86400000000) AS late_rows,
+       max(epoch_us(ingested_at) - epoch_us(ts)) // 1000000 AS max_delay_seconds
+FROM readings GROUP BY feed
+"""
+
+UNREGISTERED_NAMES_SQL = """
+WITH names AS (SELECT station, count(*) AS rows FROM readings GROUP BY station),
+     unreg AS (SELECT * FROM names WHERE station NOT IN (SELECT station FROM stations WHERE station IS NOT NULL)),
+     keys AS (SELECT lower(trim(nfc_normalize(station))) AS key, count(*) AS n, min(station) AS match
+              FROM (SELECT DISTINCT station FROM stations WHERE station IS NOT NULL) GROUP BY 1)
+SELECT u.station, u.rows, CASE WHEN k.n = 1 THEN k.match END AS likely_match
+FROM unreg u LEFT JOIN keys k ON lower(trim(nfc_normalize(u.station))) = k.key
+"""
+
+DUPLICATE_FILES_SQL = """
+WITH f AS (SELECT batch_id, list(struct_pack(n := line_no, l := line) ORDER BY line_no) AS content
+           FROM reading_lines GROUP BY batch_id)
+SELECT a.batch_id, min(b.batch_id) AS same_as
+FROM f a JOIN f b ON a.content = b.content AND b.batch_id < a.batch_id
+GROUP BY a.batch_id
+"""

@@ -134,3 +134,18 @@ def stream_preset_labels(readings: DataFrame, centroids: list[list[float]], out_
 def preset_labels_table(spark: SparkSession, out_path: str) -> DataFrame:
     rows = read_epochs(spark, f"{out_path}/labels", ["station"], "station string, cluster_id int, distance double")
     return rows.where(F.col("cluster_id").isNotNull())
+
+
+# Reference SQL (DuckDB) for the final state of the period-mean streams.
+def period_means_sql(period: str) -> str:
+    part = "month" if period == "month" else "year"
+    return f"""
+SELECT station, CAST({part}(ts) AS INTEGER) AS {period}, avg(temperature) AS temperature,
+       avg(humidity) AS humidity, count(*) AS n
+FROM readings WHERE temperature IS NOT NULL AND humidity IS NOT NULL
+GROUP BY station, {part}(ts)
+"""
+
+
+MONTHLY_MEANS_SQL = period_means_sql("month")
+YEARLY_MEANS_SQL = period_means_sql("year")
