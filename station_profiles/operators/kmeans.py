@@ -246,7 +246,7 @@ def fit_kmeans(
         return fit_many(features, [init], metric, tol, max_iter, start_iteration)[0]
     # Saving runs on a background thread (Spark accepts jobs from several
     # threads), so the next iteration computes while the last one is written.
-    with ThreadPoolExecutor(max_workers=1) as pool:
+    with ThreadPoolExecutor(max_workers=4) as pool:
         pending = []
 
         def save(_fit, iteration, cents, counts):
