@@ -2,7 +2,7 @@
 
 Saved layouts and raw CSV lines carry numbers as text.  A token is a number
 when it is an optional sign followed by digits with an optional decimal
-point and exponent, or ``NaN`` / ``Infinity``, with optional white space
+point (and more digits) and exponent, or ``NaN`` / ``Infinity``, with optional white space
 around it (a carriage return counts as white space).  Anything else is
 malformed, which Spark's lenient cast would not tell us.
 """
@@ -24,9 +24,7 @@ from pyspark.sql.types import StringType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Accepted number token: sign, digits, optional point and exponent, or NaN / Infinity.
-NUMBER_PATTERN = (
-    r"^\s*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity)\s*$"
-)
+NUMBER_PATTERN = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?(?:[eE][+-]?[0-9]+)?|NaN|Infinity)\s*$"
 
 
 def is_number(token: Column) -> Column:

@@ -33,5 +33,6 @@ def annual_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_centroid(assignments: DataFrame, centroids: list[list[float]], name: str = "centroid") -> DataFrame:
     """Attach each row's labelling centroid, looked up from the k literals."""
-    lit = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centroids])
-    return assignments.withColumn(name, F.element_at(lit, F.col("cluster_id") + 1))
+    from station_profiles.functions.vectors import centroids_literal
+
+    return assignments.withColumn(name, F.element_at(centroids_literal(centroids), F.col("cluster_id") + 1))

@@ -49,13 +49,12 @@ def exclude_listed_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.exclude_stations(rows, tables.excluded_stations(spark, data_dir))
 
 
-def consistent_once(rows: DataFrame, value_cols: list[str]) -> DataFrame:
-    """One row per station whose lines all agree; stations with differing
-    lines are left out."""
-    packed = F.struct(*value_cols)
+def consistent_once(rows: DataFrame, value_cols: list[str], line_col: str = "line") -> DataFrame:
+    """One row per station whose saved lines are all the same text; a
+    station whose lines differ is left out."""
     per = rows.groupBy("station").agg(
-        F.count_distinct(packed).alias("_versions"),
-        F.first(packed).alias("_v"),
+        F.count_distinct(F.col(line_col)).alias("_versions"),
+        F.first(F.struct(*value_cols)).alias("_v"),
     )
     return per.where(F.col("_versions") == 1).select("station", *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
@@ -63,7 +62,7 @@ def consistent_once(rows: DataFrame, value_cols: list[str]) -> DataFrame:
 def saved_seasonal_vectors(spark: SparkSession, data_dir: str, exclude: bool = True) -> tuple[DataFrame, DataFrame]:
     """(vectors, quarantine) from saved seasonal profile lines."""
     parsed = profile_text.parse_seasonal(tables.profile_lines(spark, data_dir, "seasonal"))
-    rows = profile_text.well_formed(parsed, "station", "temperature", "humidity")
+    rows = profile_text.well_formed(parsed, "station", "temperature", "humidity", "line")
     profiles = consistent_once(rows, ["temperature", "humidity"])
     vectors = feat.to_features(profiles)
     if exclude:
@@ -75,9 +74,15 @@ def explore_profiles(
     spark: SparkSession, vectors: DataFrame, quarantine: DataFrame, out_dir: str, k: int = K, seed: int = 0, view_slots=(0, 12)
 ):
     """Fit, elbow curve and cluster view of saved profiles, saved below
-    ``out_dir``; returns (labelled rows, model)."""
+    ``out_dir``; returns (labelled rows, model).  With fewer stations than
+    ``k`` every station gets its own cluster, as the elbow curve skips k
+    above the station count."""
     quarantine.write.parquet(f"{out_dir}/quarantine")
     vectors = _cached(vectors)
+    k = min(k, vectors.limit(k).count())
+    if k == 0:
+        empty = vectors.sparkSession.createDataFrame([], "station string, cluster_id int")
+        return empty, km.KMeansModel([], "l2", 0, True, [])
     model = eu.euclidean_kmeans(vectors, k, seed)
     eu.elbow_curve(vectors, range(1, 15), seed).write.parquet(f"{out_dir}/elbow_curve")
     labels = eu.labelled(vectors, model).select("station", "cluster_id")
@@ -113,7 +118,7 @@ def explore_saved_annual_profiles(spark: SparkSession, data_dir: str, seed: int
     """Saved annual profiles clustered by Euclidean k-means:
     ``station, cluster_id, centroid_temperature, centroid_humidity``."""
     parsed = profile_text.parse_annual(tables.profile_lines(spark, data_dir, "annual"))
-    rows = profile_text.well_formed(parsed, "station", "temperature", "humidity")
+    rows = profile_text.well_formed(parsed, "station", "temperature", "humidity", "line")
     vectors = feat.to_features(consistent_once(rows, ["temperature", "humidity"]))
     out = new_work_dir(spark, "explore-annual")
     labels, model = explore_profiles(spark, vectors, profile_text.malformed(parsed), out, K, seed, (0, 1))

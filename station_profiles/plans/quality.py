@@ -49,7 +49,9 @@ def profiles_saved_vs_computed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved seasonal profiles against profiles recomputed from readings."""
     computed = seasonal_profiles_from_readings(tables.observations(spark, data_dir), "mean")
     parsed = profile_text.parse_seasonal(tables.profile_lines(spark, data_dir, "seasonal"))
-    saved = consistent_once(profile_text.well_formed(parsed, "station", "temperature", "humidity"), ["temperature", "humidity"])
+    saved = consistent_once(
+        profile_text.well_formed(parsed, "station", "temperature", "humidity", "line"), ["temperature", "humidity"]
+    )
     return q.profiles_compared(computed, saved)
 
 

@@ -101,3 +101,23 @@ def test_centroid_text_round_trip(spark):
     lines_df = cents.select(text.centroid_line(cents.cluster_id, cents.centroid).alias("line"))
     back = {r.cluster_id: r.centroid for r in profile_text.parse_centroids(lines_df).collect()}
     assert back == {0: [1.5] * 12 + [60.25] * 12, 1: [10.0, 20.0]}
+
+
+def test_number_tokens(spark):
+    from station_profiles.functions.numbers import is_number
+
+    toks = ["1", "-2.5", "+3.", "1e5", "2.5E-3", " 7 ", "NaN", "-Infinity", ".5", "12..5", "n/a", "", "1,5", "0x10"]
+    df = spark.createDataFrame([(t,) for t in toks], "t string")
+    got = {r.t: r.ok for r in df.select("t", is_number(df.t).alias("ok")).collect()}
+    assert [t for t in toks if got[t]] == ["1", "-2.5", "+3.", "1e5", "2.5E-3", " 7 ", "NaN", "-Infinity"]
+
+
+def test_saved_duplicates_compare_line_text(spark):
+    from station_profiles.plans.explore import consistent_once
+
+    a = "A\t" + ";".join(["1.0"] * 12) + "," + ";".join(["2"] * 12)
+    b = "A\t" + ";".join(["1.00"] * 12) + "," + ";".join(["2"] * 12)
+    c = "B\t" + ";".join(["1"] * 12) + "," + ";".join(["2"] * 12)
+    df = spark.createDataFrame([(a,), (b,), (c,), (c,)], "line string")
+    rows = profile_text.well_formed(profile_text.parse_seasonal(df), "station", "temperature", "humidity", "line")
+    assert [r.station for r in consistent_once(rows, ["temperature", "humidity"]).collect()] == ["B"]
