@@ -173,6 +173,19 @@ def _update_multi(
     return out
 
 
+def update_centroids(features: DataFrame, centroids: list[Vector], metric: str = "l1") -> DataFrame:
+    """One k-means update as a table: ``cluster_id, centroid, members``, the
+    element-wise mean of each cluster's vectors after assignment; a cluster
+    without members keeps its centroid and has ``members`` 0."""
+    check_metric(metric)
+    _check_vectors(centroids)
+    (new, counts), = _update_multi(features, [centroids], metric)
+    return features.sparkSession.createDataFrame(
+        [(i, [float(x) for x in c], int(n)) for i, (c, n) in enumerate(zip(new, counts))],
+        "cluster_id int, centroid array<double>, members bigint",
+    )
+
+
 def max_shift(old: list[Vector], new: list[Vector]) -> list[float]:
     return [max(abs(a - b) for a, b in zip(o, n)) for o, n in zip(old, new)]
 

@@ -43,27 +43,20 @@ def cluster_members_preset_assignment(spark: SparkSession, data_dir: str) -> Dat
 
 def _one_update(spark: SparkSession, data_dir: str):
     start = preset(spark, data_dir, "seasonal_preset")
-    model = km.fit_kmeans(_vectors(spark, data_dir), start, "l1", tol=float("inf"), max_iter=1)
-    first = [h for h in model.history if h[0] == 1]
-    first.sort(key=lambda h: h[1])
-    return start, [h[2] for h in first], [h[3] for h in first]
+    return start, km.update_centroids(_vectors(spark, data_dir), start, "l1")
 
 
 def update_centroids_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """One Manhattan assignment and mean update from the preset centroids:
     ``cluster_id, centroid, members``."""
-    _, new, counts = _one_update(spark, data_dir)
-    return spark.createDataFrame(
-        [(i, [float(x) for x in c], int(n)) for i, (c, n) in enumerate(zip(new, counts))],
-        "cluster_id int, centroid array<double>, members bigint",
-    )
+    return _one_update(spark, data_dir)[1]
 
 
 def centroid_shift_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each preset centroid moved in its first update:
     ``cluster_id, max_shift, converged``."""
-    start, new, _ = _one_update(spark, data_dir)
-    return km.centroid_shift(km.centroids_frame(spark, start), km.centroids_frame(spark, new), 0.001)
+    start, new = _one_update(spark, data_dir)
+    return km.centroid_shift(km.centroids_frame(spark, start), new.select("cluster_id", "centroid"), 0.001)
 
 
 # Reference SQL (DuckDB) for the single steps, over views named like the tables.

@@ -82,3 +82,6 @@ def read_observation_text(spark, path: str, time_layout: str = ISO_MINUTE) -> Da
     """
     raw = spark.read.text(path).select(F.input_file_name().alias("file"), F.col("value").alias("line"))
     return parse_lines(raw, time_layout)
+
+
+read_observations = read_observation_text

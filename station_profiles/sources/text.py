@@ -51,3 +51,37 @@ def centroid_line(cluster_id: Column, centroid: Column) -> Column:
 def write_lines(df: DataFrame, path: str, line_col: str = "line") -> None:
     """Write one text line per row; fails if ``path`` exists."""
     df.select(F.col(line_col).alias("value")).write.mode("errorifexists").text(path)
+
+
+LAYOUTS = ("monthly", "yearly", "seasonal", "annual", "centroids", "members")
+
+
+def layout_lines(df: DataFrame, layout: str) -> DataFrame:
+    """One ``line`` per row in the named text layout."""
+    c = F.col
+    if layout == "monthly":
+        return df.select(period_line(c("station"), c("month"), c("temperature"), c("humidity")).alias("line"))
+    if layout == "yearly":
+        return df.select(period_line(c("station"), c("year"), c("temperature"), c("humidity")).alias("line"))
+    if layout == "seasonal":
+        return df.select(seasonal_line(c("station"), c("temperature"), c("humidity")).alias("line"))
+    if layout == "annual":
+        return df.select(annual_line(c("station"), c("temperature"), c("humidity")).alias("line"))
+    if layout == "centroids":
+        return df.select(centroid_line(c("cluster_id"), c("centroid")).alias("line"))
+    if layout == "members":
+        return df.select(members_line(c("cluster_id"), c("stations")).alias("line"))
+    raise ValueError(f"unknown layout {layout!r}; use one of {LAYOUTS}")
+
+
+def write_table(df: DataFrame, path: str, layout: str | None = None, format: str = "parquet") -> None:
+    """Save a table, failing if ``path`` exists: parquet as it is, or text
+    in one of the layouts."""
+    if format == "parquet":
+        df.write.mode("errorifexists").parquet(path)
+    elif format == "text":
+        if layout is None:
+            raise ValueError("text output needs a layout")
+        write_lines(layout_lines(df, layout), path)
+    else:
+        raise ValueError("format must be parquet or text")

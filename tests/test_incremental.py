@@ -1,3 +1,5 @@
+"""Resumable loads, merges and streams.  Rows built here are made up for the tests."""
+
 import datetime as dt
 
 from pyspark.sql import functions as F

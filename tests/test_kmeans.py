@@ -1,3 +1,5 @@
+"""k-means operators.  Points built here are made up for the tests."""
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F

@@ -1,3 +1,5 @@
+"""Neighbours and outlier scores.  Points built here are made up for the tests."""
+
 import numpy as np
 import pytest
 

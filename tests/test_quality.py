@@ -1,3 +1,5 @@
+"""Data-quality reports.  Station names, readings and files built here are made up for the tests."""
+
 import datetime as dt
 
 import pytest

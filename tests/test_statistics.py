@@ -1,3 +1,5 @@
+"""Statistics and profiles.  Readings built here are made up for the tests."""
+
 import math
 
 import pytest

@@ -1,3 +1,6 @@
+"""Parsing and printing text layouts.  The lines built here, including the
+deliberately malformed ones, are made up for the tests."""
+
 import datetime as dt
 import math
 
@@ -121,3 +124,18 @@ def test_saved_duplicates_compare_line_text(spark):
     df = spark.createDataFrame([(a,), (b,), (c,), (c,)], "line string")
     rows = profile_text.well_formed(profile_text.parse_seasonal(df), "station", "temperature", "humidity", "line")
     assert [r.station for r in consistent_once(rows, ["temperature", "humidity"]).collect()] == ["B"]
+
+
+def test_observation_files_and_layout_writer(spark, scratch):
+    from station_profiles.sources.reading_lines import read_observations
+
+    path = f"{scratch}/raw"
+    spark.createDataFrame([("North Field,2020-01-15 06:00,-3.5,81.25",), ("North Field,2020-01-15 07:00,M,80.0",),
+                           ("Harbour,2021-07-01 12:30,28.0,64.5",)], "value string").coalesce(1).write.text(path)
+    rows = {(r.station, r.temperature) for r in read_observations(spark, path).where("reason IS NULL").collect()}
+    assert rows == {("North Field", -3.5), ("North Field", None), ("Harbour", 28.0)}
+    monthly = spark.createDataFrame([("Harbour", 7, 28.0, 64.5)], "station string, month int, temperature double, humidity double")
+    text.write_table(monthly, f"{scratch}/monthly", "monthly", "text")
+    assert [r.value for r in spark.read.text(f"{scratch}/monthly").collect()] == ["Harbour,7\t28.0,64.5"]
+    back = profile_text.read_layout_text(spark, f"{scratch}/monthly", "monthly").first()
+    assert (back.station, back.month, back.temperature, back.humidity) == ("Harbour", 7, 28.0, 64.5)
