@@ -13,27 +13,31 @@ from __future__ import annotations
 from station_profiles.plans.statistics import monthly_stat_sql
 
 
-def seasonal_vectors_sql(method: str = "mean") -> str:
+def seasonal_vectors_sql(method: str = "mean", source: str = "readings") -> str:
     agg = {"mean": "avg", "median": "median", "min": "min", "max": "max"}[method]
     return f"""
 SELECT station, list_concat(
          [{", ".join(f"max(temperature) FILTER (WHERE month = {i})" for i in range(1, 13))}],
          [{", ".join(f"max(humidity) FILTER (WHERE month = {i})" for i in range(1, 13))}]) AS f
-FROM ({monthly_stat_sql(agg)}) GROUP BY station
+FROM ({monthly_stat_sql(agg, source)}) GROUP BY station
 HAVING count(*) = 12
    AND bool_and(isfinite(temperature) AND isfinite(humidity))
 """
 
 
-ANNUAL_VECTORS_SQL = """
+def annual_vectors_sql(source: str = "readings") -> str:
+    return f"""
 SELECT station, [avg(temperature), avg(humidity)] AS f FROM (
   SELECT station, year(ts) AS y, avg(temperature) AS temperature, avg(humidity) AS humidity
-  FROM readings WHERE temperature IS NOT NULL AND humidity IS NOT NULL GROUP BY station, year(ts)
+  FROM {source} WHERE temperature IS NOT NULL AND humidity IS NOT NULL GROUP BY station, year(ts)
 ) GROUP BY station
 HAVING isfinite(avg(temperature)) AND isfinite(avg(humidity))
 """
 
 
+ANNUAL_VECTORS_SQL = annual_vectors_sql()
+
+
 def seeds_sql(seed_set: str) -> str:
     return f"""
 SELECT list(centroid ORDER BY cluster_id) AS cents, max(iteration) AS start
@@ -151,3 +155,49 @@ WRITE_CLUSTER_MEMBERS_TEXT_SQL = f"""
 SELECT cluster_id, CAST(cluster_id AS VARCHAR) || chr(9) || array_to_string(stations, ',') AS line
 FROM ({SEASONAL_CLUSTERS_MEAN_SQL})
 """
+
+
+def _labels_of(method: str) -> str:
+    return fit_sql(seasonal_vectors_sql(method), seeds_sql("seasonal_preset"), 24) + f"SELECT station, cluster_id FROM ({labels_sql()})"
+
+
+COMPARE_MEAN_MEDIAN_CLUSTERS_SQL = f"""
+SELECT m.cluster_id AS mean_cluster, d.cluster_id AS median_cluster, count(*) AS stations
+FROM ({_labels_of("mean")}) m JOIN ({_labels_of("median")}) d USING (station)
+GROUP BY m.cluster_id, d.cluster_id
+"""
+
+
+def _raw_lines_source() -> str:
+    from station_profiles.plans.parsing_sql import INGEST_READING_LINES_SQL
+
+    return f"({INGEST_READING_LINES_SQL})"
+
+
+SEASONAL_CLUSTERS_FROM_RAW_LINES_SQL = members_sql(
+    seasonal_vectors_sql("mean", _raw_lines_source()), seeds_sql("seasonal_preset"), 24
+)
+ANNUAL_CLUSTERS_FROM_RAW_LINES_SQL = members_sql(
+    annual_vectors_sql(_raw_lines_source()), seeds_sql("annual_preset"), 2
+)
+
+
+def _lof_sql(n_neighbors: int = 30, contamination: float = 0.05) -> str:
+    d = _dist("l2", "a.f", "b.f")
+    return f"""
+WITH v AS ({seasonal_vectors_sql("mean")}),
+     n AS (SELECT least({n_neighbors}, count(*) - 1) AS k FROM v),
+     d AS (SELECT a.station AS p, b.station AS o, sqrt({d}) AS dist FROM v a, v b WHERE a.station <> b.station),
+     nb AS (SELECT p, o, dist FROM (SELECT *, row_number() OVER (PARTITION BY p ORDER BY dist, o) AS rk FROM d), n
+            WHERE rk <= n.k),
+     kd AS (SELECT p, max(dist) AS kdist FROM nb GROUP BY p),
+     lrd AS (SELECT nb.p, 1.0 / (avg(greatest(nb.dist, kd.kdist)) + 1e-10) AS lrd FROM nb JOIN kd ON nb.o = kd.p GROUP BY nb.p),
+     lof AS (SELECT nb.p AS station, avg(o.lrd) / s.lrd AS lof
+             FROM nb JOIN lrd o ON nb.o = o.p JOIN lrd s ON nb.p = s.p GROUP BY nb.p, s.lrd),
+     cut AS (SELECT quantile_cont(lof, {1.0 - contamination!r}) AS c FROM lof)
+SELECT station, lof, CASE WHEN lof > c THEN -1 ELSE 1 END AS anomaly FROM lof, cut
+"""
+
+
+LOCAL_OUTLIER_SCORES_SQL = _lof_sql()
+OUTLIER_COUNTS_SQL = f"SELECT anomaly, count(*) AS n FROM ({LOCAL_OUTLIER_SCORES_SQL}) GROUP BY anomaly"

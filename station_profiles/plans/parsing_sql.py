@@ -104,3 +104,40 @@ WITH y AS (SELECT station, year, avg(temperature) AS temperature, avg(humidity)
            FROM ({READ_YEARLY_STAT_LINES_SQL}) GROUP BY station, year)
 SELECT station, avg(temperature) AS temperature, avg(humidity) AS humidity FROM y GROUP BY station
 """
+
+
+EXCLUDE_LISTED_STATIONS_SQL = f"""
+SELECT * FROM ({READ_SEASONAL_PROFILE_LINES_SQL})
+WHERE station IS NULL OR station NOT IN (SELECT station FROM excluded_stations WHERE station IS NOT NULL)
+"""
+
+
+def _saved_once() -> str:
+    return _split_tab("seasonal") + f"""
+, r AS (SELECT k AS station, val, string_split(val, ',') AS parts FROM q),
+  s AS (SELECT station, val, string_split(parts[1], ';') AS tt, string_split(parts[2], ';') AS hh FROM r WHERE len(parts) = 2),
+  w AS (SELECT station, val, {_tokens('tt')} AS temperature, {_tokens('hh')} AS humidity
+        FROM s WHERE len(tt) = 12 AND len(hh) = 12 AND {_all_tokens('tt', True)} AND {_all_tokens('hh', True)})
+SELECT station, any_value(temperature) AS temperature, any_value(humidity) AS humidity
+FROM w GROUP BY station HAVING count(DISTINCT val) = 1
+"""
+
+
+def _diff(a: str, b: str) -> str:
+    return f"list_max(list_transform(range(1, 13), lambda i: CASE WHEN {a}[i] IS NOT NULL AND {b}[i] IS NOT NULL THEN abs({a}[i] - {b}[i]) END))"
+
+
+def _profiles_saved_vs_computed() -> str:
+    from station_profiles.plans.statistics import SEASONAL_PROFILES_MEAN_SQL
+
+    return f"""
+SELECT c.station,
+       CAST(len(list_filter(range(1, 13), lambda i: c.temperature[i] IS NOT NULL AND s.temperature[i] IS NOT NULL)) AS INTEGER)
+         AS months_compared,
+       {_diff("c.temperature", "s.temperature")} AS max_diff_temperature,
+       {_diff("c.humidity", "s.humidity")} AS max_diff_humidity
+FROM ({SEASONAL_PROFILES_MEAN_SQL}) c JOIN ({_saved_once()}) s USING (station)
+"""
+
+
+PROFILES_SAVED_VS_COMPUTED_SQL = _profiles_saved_vs_computed()

@@ -116,12 +116,12 @@ FROM readings
 """
 
 
-def monthly_stat_sql(agg: str) -> str:
+def monthly_stat_sql(agg: str, source: str = "readings") -> str:
     """Monthly statistic per station over complete readings (DuckDB)."""
     return f"""
 SELECT station, CAST(month(ts) AS INTEGER) AS month,
        {agg}(temperature) AS temperature, {agg}(humidity) AS humidity
-FROM readings
+FROM {source}
 WHERE temperature IS NOT NULL AND humidity IS NOT NULL
 GROUP BY station, month(ts)
 """
@@ -178,3 +178,9 @@ WHERE list_count(list_concat(temperature, humidity)) = 24
 PRESET_CENTROIDS_SQL = """
 SELECT DISTINCT cluster_id, centroid FROM centroid_seeds WHERE seed_set = 'seasonal_preset'
 """
+
+FEATURE_PROBLEMS_SQL = f"""
+WITH p AS ({SEASONAL_PROFILES_MEAN_SQL}), v AS (SELECT station, list_concat(temperature, humidity) AS f FROM p)
+SELECT station, CASE WHEN list_count(f) < 24 THEN 'hole' ELSE 'non_finite' END AS reason FROM v
+WHERE list_count(f) < 24 OR list_bool_or(list_transform(f, lambda x: isnan(x) OR isinf(x)))
+"""

@@ -23,3 +23,29 @@ def test_parsing_matches_reference_sql(spark, data_root, job, sql, tables, folde
     d = f"{data_root}/{folder}"
     df = job(spark, d)
     assert spark_rows(df) == duck_rows(sql, d, tables, df.columns)
+
+
+def _more_cases():
+    from station_profiles.plans import explore, kmeans_sql, seasonal, annual, statistics
+
+    return [
+        (explore.exclude_listed_stations, parsing_sql.EXCLUDE_LISTED_STATIONS_SQL, ["profile_lines", "excluded_stations"]),
+        (quality.profiles_saved_vs_computed, parsing_sql.PROFILES_SAVED_VS_COMPUTED_SQL, ["profile_lines", "readings"]),
+        (statistics.feature_problems, statistics.FEATURE_PROBLEMS_SQL, ["readings"]),
+        (seasonal.seasonal_clusters_from_raw_lines, kmeans_sql.SEASONAL_CLUSTERS_FROM_RAW_LINES_SQL, ["reading_lines", "centroid_seeds"]),
+        (annual.annual_clusters_from_raw_lines, kmeans_sql.ANNUAL_CLUSTERS_FROM_RAW_LINES_SQL, ["reading_lines", "centroid_seeds"]),
+        (seasonal.compare_mean_median_clusters, kmeans_sql.COMPARE_MEAN_MEDIAN_CLUSTERS_SQL, ["readings", "centroid_seeds"]),
+        (explore.local_outlier_scores, kmeans_sql.LOCAL_OUTLIER_SCORES_SQL, ["readings"]),
+        (explore.outlier_counts, kmeans_sql.OUTLIER_COUNTS_SQL, ["readings"]),
+    ]
+
+
+MORE = _more_cases()
+
+
+@pytest.mark.parametrize("job,sql,tables", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_more_jobs_match_reference_sql(spark, data_root, job, sql, tables, folder):
+    d = f"{data_root}/{folder}"
+    df = job(spark, d)
+    assert spark_rows(df) == duck_rows(sql, d, tables, df.columns)
