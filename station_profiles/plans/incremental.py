@@ -82,18 +82,19 @@ def _catch_up_profiles(sums_store: LoadStore, prof_store: LoadStore) -> None:
     """Rewrite the profiles of stations whose monthly sums changed in loads
     the profile table does not reflect yet (also after a stop between the
     two commits)."""
-    lag = sums_store.applied_batches().join(prof_store.applied_batches(), "batch_id", "left_anti")
-    lag_ids = [int(r.batch_id) for r in lag.collect()]
-    if not lag_ids:
+    lag = sums_store.applied_batches().join(prof_store.applied_batches(), "batch_id", "left_anti").persist()
+    if lag.limit(1).count() == 0:
+        lag.unpersist()
         return
-    lag_loads = sums_store.commits().where(F.col("batch_id").isin(lag_ids)).select("load").distinct()
+    lag_loads = sums_store.commits().join(lag, "batch_id").select("load").distinct()
     sums_all = sums_store.read()
     touched = sums_all.join(lag_loads, "load").select("station").distinct()
     sums = merge.combine_sums(sums_all.drop("load").join(touched, "station"))
     fresh = stats.seasonal_profiles(stats.monthly_means_from_sums(sums))
     old = prof_store.read()
     current = fresh if old is None else old.drop("load").join(touched, "station", "left_anti").unionByName(fresh)
-    prof_store.compact(current, lag_ids)
+    prof_store.compact(current, lag)
+    lag.unpersist()
 
 
 def refresh_profiles(spark: SparkSession, readings: DataFrame, store_path: str, chunks: int = 4) -> DataFrame:

@@ -39,30 +39,58 @@ class LoadStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._commits: DataFrame | None = None
+        self._active: list[str] | None = None
+
+    def _changed(self) -> None:
+        if self._commits is not None:
+            self._commits.unpersist()
+        self._commits = None
+        self._active = None
 
     # -- commit log -------------------------------------------------------
     def commits(self) -> DataFrame:
-        p = f"{self.path}/_commits"
-        if not path_exists(self.spark, p):
-            return self.spark.createDataFrame([], f"load string, {COMMIT_SCHEMA}")
-        return self.spark.read.parquet(p).select(F.col("load").cast("string"), "kind", "batch_id", "replaces")
+        """The commit log, read once per change and cached; this object's own
+        writes refresh it."""
+        if self._commits is None:
+            p = f"{self.path}/_commits"
+            if not path_exists(self.spark, p):
+                return self.spark.createDataFrame([], f"load string, {COMMIT_SCHEMA}")
+            self._commits = (
+                self.spark.read.parquet(p)
+                .select(F.col("load").cast("string"), "kind", "batch_id", "replaces")
+                .persist()
+            )
+        return self._commits
 
     def active_loads(self) -> list[str]:
         """Committed loads not replaced by a later base (a short list)."""
-        c = self.commits()
-        replaced = c.where(F.col("replaces").isNotNull()).select(F.col("replaces").alias("load"))
-        rows = c.select("load").distinct().join(replaced.distinct(), "load", "left_anti").collect()
-        return sorted(r.load for r in rows)
+        if self._active is None:
+            c = self.commits()
+            replaced = c.where(F.col("replaces").isNotNull()).select(F.col("replaces").alias("load"))
+            rows = c.select("load").distinct().join(replaced.distinct(), "load", "left_anti").collect()
+            self._active = sorted(r.load for r in rows)
+        return self._active
 
     def applied_batches(self) -> DataFrame:
         """``batch_id`` of every batch some committed load applied."""
         c = self.commits()
         return c.where(F.col("batch_id").isNotNull() & (F.col("kind") != "epoch")).select("batch_id").distinct()
 
-    def _commit(self, load: str, rows: list[tuple]) -> None:
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            f"{self.path}/_commits/load={load}"
-        )
+    def _commit(self, load: str, rows: DataFrame) -> None:
+        rows.select(
+            F.col("kind").cast("string"), F.col("batch_id").cast("bigint"), F.col("replaces").cast("string")
+        ).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/_commits/load={load}")
+        self._changed()
+
+    def _batch_rows(self, batch_ids: DataFrame | list[int] | None, kind: str) -> DataFrame:
+        if batch_ids is None:
+            batch_ids = []
+        if isinstance(batch_ids, DataFrame):
+            ids = batch_ids.select(F.col(batch_ids.columns[0]).cast("bigint").alias("batch_id")).distinct()
+        else:
+            ids = self.spark.createDataFrame([(int(b),) for b in batch_ids], "batch_id bigint")
+        return ids.select(F.lit(kind).alias("kind"), "batch_id", F.lit(None).cast("string").alias("replaces"))
 
     # -- data -------------------------------------------------------------
     def read(self, part: str = "data") -> DataFrame | None:
@@ -79,23 +107,19 @@ class LoadStore:
         extra: dict[str, DataFrame] | None = None,
         kind: str = "delta",
     ) -> str | None:
-        """Write one load and commit it as applying ``batch_ids``.
-
-        ``batch_ids`` is a one-column DataFrame or a list; the ids are
-        collected to write the commit entry, so a load should cover a bounded
-        number of batches (jobs split large backlogs into several loads).
-        ``kind="epoch"`` records stream epochs instead of delivery batches."""
-        if isinstance(batch_ids, DataFrame):
-            ids = [int(r[0]) for r in batch_ids.distinct().collect()]
-        else:
-            ids = [int(b) for b in batch_ids]
-        if not ids:
+        """Write one load and commit it as applying ``batch_ids`` (a
+        one-column DataFrame or a list).  The commit entry is written from
+        the ids directly, after the data.  ``kind="epoch"`` records stream
+        epochs instead of delivery batches.  Nothing is written when there
+        are no ids."""
+        rows = self._batch_rows(batch_ids, kind)
+        if rows.limit(1).count() == 0:
             return None
         load = new_load_id()
         data.write.parquet(f"{self.path}/data/load={load}")
         for name, df in (extra or {}).items():
             df.write.parquet(f"{self.path}/{name}/load={load}")
-        self._commit(load, [(kind, b, None) for b in ids])
+        self._commit(load, rows)
         return load
 
     def applied_epochs(self) -> set[int]:
@@ -103,16 +127,17 @@ class LoadStore:
         rows = self.commits().where(F.col("kind") == "epoch").select("batch_id").distinct().collect()
         return {int(r.batch_id) for r in rows}
 
-    def compact(self, merged: DataFrame, batch_ids: list[int] | None = None) -> str:
+    def compact(self, merged: DataFrame, batch_ids: DataFrame | list[int] | None = None) -> str:
         """Write ``merged`` (the state of all active loads, plus ``batch_ids``
         if given) as a base that replaces them.  Readers see either the old
         loads or the base."""
         loads = self.active_loads()
         load = new_load_id()
         merged.write.parquet(f"{self.path}/data/load={load}")
-        rows = [("base", None, old) for old in loads] + [("base", int(b), None) for b in (batch_ids or [])]
-        rows = rows or [("base", None, None)]
-        self._commit(load, rows)
+        replaced = self.spark.createDataFrame(
+            [("base", None, old) for old in loads] or [("base", None, None)], COMMIT_SCHEMA
+        )
+        self._commit(load, replaced.unionByName(self._batch_rows(batch_ids, "base")))
         return load
 
 
