@@ -8,7 +8,7 @@ from station_profiles.operators import euclidean as eu
 from station_profiles.plans.clustering_job import run_clustering
 from station_profiles.plans.common import K, annual_vectors, with_centroid
 from station_profiles.plans.seasonal import cluster_view, observations_from_lines, preset
-from station_profiles.session import new_work_dir
+from station_profiles.session import materialize, new_work_dir
 from station_profiles.sources import tables
 
 
@@ -49,4 +49,4 @@ def cluster_view_annual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elbow_curve_annual(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Euclidean k-means inertia on the annual profiles for k = 1 to 14."""
-    return eu.elbow_curve(annual_vectors(spark, data_dir).persist(), range(1, 15), seed)
+    return eu.elbow_curve(materialize(annual_vectors(spark, data_dir)), range(1, 15), seed)

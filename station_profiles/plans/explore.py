@@ -3,7 +3,6 @@ density-based outlier scores, on profiles from readings or saved text."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +11,14 @@ from station_profiles.operators import features as feat
 from station_profiles.operators import kmeans as km
 from station_profiles.plans.common import K, seasonal_vectors, with_centroid
 from station_profiles.plans.seasonal import preset
-from station_profiles.session import new_work_dir
+from station_profiles.session import materialize, new_work_dir
 from station_profiles.sources import profile_text, tables
 
 
 def _cached(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Save the vectors in the shared checkpoint folder before iterating, so
+    a lost executor recomputes them from the saved copy, not the readings."""
+    return materialize(df)
 
 
 def euclidean_kmeans_seasonal(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
