@@ -7,6 +7,7 @@ from __future__ import annotations
 from station_profiles.functions.numbers import NUMBER_PATTERN
 
 ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"
+DAY_FIRST_TIME = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
 
 
 def _is_num(x: str) -> str:
@@ -17,12 +18,13 @@ def _num(x: str) -> str:
     return f"CASE WHEN {_is_num(x)} THEN CAST(regexp_replace({x}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END"
 
 
-_PARSED_LINES = f"""
+def _parsed_lines(shape: str, layout: str, where: str = "true") -> str:
+    return f"""
 WITH q AS (
-  SELECT batch_id, line_no, line, feed, string_split(line, ',') AS f FROM reading_lines
+  SELECT batch_id, line_no, line, feed, string_split(line, ',') AS f FROM reading_lines WHERE {where}
 ), r AS (
   SELECT *, len(f) >= 4 AS enough, f[1] AS station, f[3] AS t, f[4] AS h,
-         CASE WHEN regexp_matches(f[2], '{ISO_TIME}') THEN try_strptime(f[2], '%Y-%m-%d %H:%M') END AS ts
+         CASE WHEN regexp_matches(f[2], '{shape}') THEN try_strptime(f[2], '{layout}') END AS ts
   FROM q
 ), s AS (
   SELECT *, t = 'M' AS tm, h = 'M' AS hm,
@@ -32,6 +34,9 @@ WITH q AS (
 )
 """
 
+
+_PARSED_LINES = _parsed_lines(ISO_TIME, "%Y-%m-%d %H:%M")
+
 INGEST_READING_LINES_SQL = _PARSED_LINES + f"""
 SELECT batch_id, line_no, station, CAST(ts AS TIMESTAMP) AS ts,
        CASE WHEN NOT tm THEN {_num('t')} END AS temperature,
@@ -39,6 +44,15 @@ SELECT batch_id, line_no, station, CAST(ts AS TIMESTAMP) AS ts,
 FROM s WHERE ok
 """
 
+_ACCEPTED = f"""
+SELECT batch_id, line_no, station, CAST(ts AS TIMESTAMP) AS ts,
+       CASE WHEN NOT tm THEN {_num('t')} END AS temperature,
+       CASE WHEN NOT hm THEN {_num('h')} END AS humidity
+FROM s WHERE ok
+"""
+
+INGEST_DAYFIRST_LINES_SQL = _parsed_lines(DAY_FIRST_TIME, "%d/%m/%Y %H:%M", "feed = 'legacy'") + _ACCEPTED
+
 LINE_QUALITY_REPORT_SQL = _PARSED_LINES + """
 SELECT batch_id, min(feed) AS feed, count(*) AS lines, count(*) FILTER (WHERE ok) AS accepted,
        count(*) FILTER (WHERE ok AND (tm OR hm)) AS with_missing, count(*) FILTER (WHERE NOT ok) AS malformed

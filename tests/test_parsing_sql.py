@@ -8,6 +8,7 @@ from tests.helpers import duck_rows, spark_rows
 CASES = [
     (incremental.ingest_reading_lines, parsing_sql.INGEST_READING_LINES_SQL, ["reading_lines"]),
     (quality.line_quality_report, parsing_sql.LINE_QUALITY_REPORT_SQL, ["reading_lines"]),
+    (incremental.ingest_dayfirst_lines, parsing_sql.INGEST_DAYFIRST_LINES_SQL, ["reading_lines"]),
     (saved_text.read_seasonal_profile_lines, parsing_sql.READ_SEASONAL_PROFILE_LINES_SQL, ["profile_lines"]),
     (saved_text.read_annual_profile_lines, parsing_sql.READ_ANNUAL_PROFILE_LINES_SQL, ["profile_lines"]),
     (saved_text.read_monthly_stat_lines, parsing_sql.READ_MONTHLY_STAT_LINES_SQL, ["profile_lines"]),
