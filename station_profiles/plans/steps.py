@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from station_profiles.operators import kmeans as km
 from station_profiles.plans.common import seasonal_vectors

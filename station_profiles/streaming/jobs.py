@@ -11,7 +11,7 @@ from station_profiles.operators import features as feat
 from station_profiles.operators import kmeans as km
 from station_profiles.operators import merge, stats
 from station_profiles.operators.readings import is_complete
-from station_profiles.plans.incremental import ingest_lines, pending_batches
+from station_profiles.plans.incremental import ingest_lines
 from station_profiles.sources.store import LoadStore, path_exists
 
 
