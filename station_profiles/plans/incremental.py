@@ -60,7 +60,8 @@ def merge_deliveries(spark: SparkSession, deliveries: DataFrame, store_path: str
     batches per load, then compact the store to one current version per
     station and time."""
     store = LoadStore(spark, store_path)
-    todo = pending_batches(deliveries, store).persist()
+    # Only the store's columns are kept in the cache (not long remarks).
+    todo = pending_batches(deliveries.select(*merge.STORE_COLUMNS), store).persist()
     for lo, hi in batch_chunks(todo, chunks):
         part = todo.where(F.col("batch_id").between(lo, hi))
         store.append(merge.latest_versions(part), part.select("batch_id"))
