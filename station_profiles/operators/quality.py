@@ -197,6 +197,36 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     return found
 
 
+def station_drift(readings: DataFrame) -> DataFrame:
+    """``station, year, months, temperature_drift, humidity_drift``: for each
+    station and year, the mean absolute difference between that year's
+    monthly means and the station's pooled monthly means, over the months
+    the year has complete readings for.  A relocated or failing sensor shows
+    as a year that drifts away from its own profile."""
+    rows = readings.where(is_complete()).select(
+        "station", F.year("ts").cast("int").alias("year"), F.month("ts").cast("int").alias("month"),
+        "temperature", "humidity",
+    )
+    # Sums per station, year and month are combined map-side; the pooled
+    # profile is rebuilt from them, so the readings are aggregated once.
+    per_year = rows.groupBy("station", "year", "month").agg(
+        F.sum("temperature").alias("t_sum"), F.sum("humidity").alias("h_sum"), F.count(F.lit(1)).alias("n")
+    ).persist()
+    pooled = per_year.groupBy("station", "month").agg(
+        (F.sum("t_sum") / F.sum("n")).alias("t_pool"), (F.sum("h_sum") / F.sum("n")).alias("h_pool")
+    )
+    joined = per_year.join(pooled, ["station", "month"]).select(
+        "station", "year",
+        F.abs(F.col("t_sum") / F.col("n") - F.col("t_pool")).alias("t_diff"),
+        F.abs(F.col("h_sum") / F.col("n") - F.col("h_pool")).alias("h_diff"),
+    )
+    return joined.groupBy("station", "year").agg(
+        F.count(F.lit(1)).cast("int").alias("months"),
+        F.avg("t_diff").alias("temperature_drift"),
+        F.avg("h_diff").alias("humidity_drift"),
+    )
+
+
 def array_diffs(a: Column, b: Column) -> Column:
     return F.zip_with(a, b, lambda x, y: F.when(x.isNotNull() & y.isNotNull(), F.abs(x - y)))
 

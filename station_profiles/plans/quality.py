@@ -45,6 +45,12 @@ def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.duplicate_files(tables.reading_lines(spark, data_dir))
 
 
+def station_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and year: how far the year's monthly means drift from the
+    station's pooled seasonal profile."""
+    return q.station_drift(tables.observations(spark, data_dir))
+
+
 def profiles_saved_vs_computed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved seasonal profiles against profiles recomputed from readings."""
     computed = seasonal_profiles_from_readings(tables.observations(spark, data_dir), "mean")
@@ -108,3 +114,13 @@ SELECT a.batch_id, min(b.batch_id) AS same_as
 FROM f a JOIN f b ON a.content = b.content AND b.batch_id < a.batch_id
 GROUP BY a.batch_id
 """
+
+STATION_DRIFT_SQL = """
+WITH y AS (SELECT station, year(ts) AS year, month(ts) AS month, avg(temperature) AS t, avg(humidity) AS h
+           FROM readings WHERE temperature IS NOT NULL AND humidity IS NOT NULL GROUP BY 1, 2, 3),
+     p AS (SELECT station, month(ts) AS month, avg(temperature) AS t, avg(humidity) AS h
+           FROM readings WHERE temperature IS NOT NULL AND humidity IS NOT NULL GROUP BY 1, 2)
+SELECT y.station, CAST(y.year AS INTEGER) AS year, CAST(count(*) AS INTEGER) AS months,
+       avg(abs(y.t - p.t)) AS temperature_drift, avg(abs(y.h - p.h)) AS humidity_drift
+FROM y JOIN p USING (station, month) GROUP BY y.station, y.year
+"""

@@ -10,6 +10,7 @@ CASES = [
     (quality.late_arrival_report, quality.LATE_ARRIVAL_SQL, ["readings"]),
     (quality.unregistered_station_names, quality.UNREGISTERED_NAMES_SQL, ["readings", "stations"]),
     (quality.duplicate_files, quality.DUPLICATE_FILES_SQL, ["reading_lines"]),
+    (quality.station_drift_report, quality.STATION_DRIFT_SQL, ["readings"]),
     (steps.assign_preset_clusters_l1, steps.ASSIGN_PRESET_L1_SQL, ["readings", "centroid_seeds"]),
     (steps.assign_preset_clusters_l2, steps.ASSIGN_PRESET_L2_SQL, ["readings", "centroid_seeds"]),
     (steps.label_with_checkpoint_centroids, steps.LABEL_WITH_CHECKPOINT_SQL, ["readings", "centroid_seeds"]),
