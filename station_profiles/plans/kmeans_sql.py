@@ -201,3 +201,13 @@ SELECT station, lof, CASE WHEN lof > c THEN -1 ELSE 1 END AS anomaly FROM lof, c
 
 LOCAL_OUTLIER_SCORES_SQL = _lof_sql()
 OUTLIER_COUNTS_SQL = f"SELECT anomaly, count(*) AS n FROM ({LOCAL_OUTLIER_SCORES_SQL}) GROUP BY anomaly"
+
+
+REGISTRY_COVERAGE_SQL = fit_sql(seasonal_vectors_sql("mean"), seeds_sql("seasonal_preset"), 24) + f"""
+, lab AS ({labels_sql()}),
+  rep AS (SELECT DISTINCT station FROM readings)
+SELECT s.network, count(*) AS registered, count(rep.station) AS reporting, count(lab.cluster_id) AS eligible,
+       {", ".join(f"count(*) FILTER (WHERE lab.cluster_id = {i}) AS cluster_{i}" for i in range(4))}
+FROM stations s LEFT JOIN rep USING (station) LEFT JOIN lab USING (station)
+GROUP BY s.network
+"""

@@ -181,3 +181,22 @@ def compare_mean_median_clusters(spark: SparkSession, data_dir: str) -> DataFram
         .groupBy("mean_cluster", "median_cluster")
         .agg(F.count(F.lit(1)).alias("stations"))
     )
+
+
+def registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per network of the station registry: stations registered, reporting
+    (named byte for byte in readings), eligible for clustering (complete
+    seasonal mean vector) and labelled into each cluster of the seasonal mean
+    fit: ``network, registered, reporting, eligible, cluster_0 .. cluster_3``."""
+    run = seasonal_run(spark, data_dir, "mean")
+    registry = tables.stations(spark, data_dir).select("station", "network")
+    reporting = tables.readings(spark, data_dir).select("station").distinct().withColumn("_reports", F.lit(1))
+    labels = run.assignments.select("station", "cluster_id")
+    joined = registry.join(reporting, "station", "left").join(labels, "station", "left")
+    k = len(run.model.centroids)
+    return joined.groupBy("network").agg(
+        F.count(F.lit(1)).alias("registered"),
+        F.count("_reports").alias("reporting"),
+        F.count("cluster_id").alias("eligible"),
+        *[F.count(F.when(F.col("cluster_id") == i, 1)).alias(f"cluster_{i}") for i in range(k)],
+    )

@@ -5,7 +5,7 @@ import pytest
 from station_profiles.plans import annual, explore, kmeans_sql, saved_text, seasonal
 from tests.helpers import duck_rows, spark_rows
 
-TABLES = ["readings", "centroid_seeds", "excluded_stations"]
+TABLES = ["readings", "centroid_seeds", "excluded_stations", "stations"]
 CASES = [
     (seasonal.seasonal_clusters_mean, kmeans_sql.SEASONAL_CLUSTERS_MEAN_SQL),
     (seasonal.seasonal_clusters_median, kmeans_sql.SEASONAL_CLUSTERS_MEDIAN_SQL),
@@ -20,6 +20,7 @@ CASES = [
     (seasonal.cluster_view_month, kmeans_sql.CLUSTER_VIEW_MONTH_SQL),
     (annual.cluster_view_annual, kmeans_sql.CLUSTER_VIEW_ANNUAL_SQL),
     (saved_text.write_cluster_members_text, kmeans_sql.WRITE_CLUSTER_MEMBERS_TEXT_SQL),
+    (seasonal.registry_coverage, kmeans_sql.REGISTRY_COVERAGE_SQL),
 ]
 
 
