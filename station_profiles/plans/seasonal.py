@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from station_profiles.operators import kmeans as km
 from station_profiles.plans.clustering_job import run_clustering
+from station_profiles.functions.vectors import nearest
 from station_profiles.plans.common import K, with_centroid
 from station_profiles.session import new_work_dir
 from station_profiles.sources import tables
@@ -200,3 +201,34 @@ def registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("cluster_id").alias("eligible"),
         *[F.count(F.when(F.col("cluster_id") == i, 1)).alias(f"cluster_{i}") for i in range(k)],
     )
+
+
+def cluster_stability(spark: SparkSession, data_dir: str, runs: int = 5, seed: int = 0) -> DataFrame:
+    """How settled the preset seasonal mean clustering is: ``runs`` fits from
+    seeded random starts run together with the preset fit; each run's
+    cluster ids are matched to the preset fit's by the permutation with the
+    largest overlap, and per station ``agreeing_runs`` counts the runs that
+    put it in its preset cluster.  Columns ``station, preset_cluster,
+    agreeing_runs, runs``."""
+    import itertools
+
+    run = seasonal_run(spark, data_dir, "mean")
+    vectors = run.features
+    k = len(run.model.centroids)
+    starts = [km.collect_centroids(km.sample_centroids(vectors, k, seed + r)) for r in range(runs)]
+    models = km.fit_many(vectors, starts, "l1")
+    preset_idx, _ = nearest("features", run.model.centroids, "l1")
+    labelled = vectors.select("station", preset_idx.alias("preset_cluster"),
+                              *[nearest("features", m.centroids, "l1")[0].alias(f"r{i}") for i, m in enumerate(models)]).persist()
+    # Overlap of every run's clusters with the preset clusters: runs * k * k counts.
+    overlap = {}
+    for i in range(runs):
+        for r in labelled.groupBy("preset_cluster", f"r{i}").count().collect():
+            overlap[(i, r["preset_cluster"], r[f"r{i}"])] = r["count"]
+    agree = F.lit(0)
+    for i in range(runs):
+        best = max(itertools.permutations(range(k)),
+                   key=lambda perm: sum(overlap.get((i, perm[c], c), 0) for c in range(k)))
+        mapped = F.element_at(F.array(*[F.lit(p) for p in best]), F.col(f"r{i}") + 1)
+        agree = agree + (mapped == F.col("preset_cluster")).cast("int")
+    return labelled.select("station", "preset_cluster", agree.alias("agreeing_runs"), F.lit(runs).alias("runs"))

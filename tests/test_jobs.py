@@ -127,3 +127,12 @@ def test_compare_mean_median_counts(spark, sf001):
 def test_profiles_from_saved_monthly_keep_holes(spark, sf001):
     rows = statistics.seasonal_profiles_mean(spark, sf001).collect()
     assert all(len(r.temperature) == 12 and len(r.humidity) == 12 for r in rows)
+
+
+def test_cluster_stability_counts(spark, sf001):
+    rows = seasonal.cluster_stability(spark, sf001, runs=3, seed=1).collect()
+    names, _ = vectors_of(common.seasonal_vectors(spark, sf001))
+    assert sorted(r.station for r in rows) == sorted(names)
+    assert all(0 <= r.agreeing_runs <= r.runs == 3 for r in rows)
+    preset = {r.station: r.cluster_id for r in seasonal.seasonal_run(spark, sf001, "mean").assignments.collect()}
+    assert all(preset[r.station] == r.preset_cluster for r in rows)
