@@ -221,10 +221,11 @@ def cluster_stability(spark: SparkSession, data_dir: str, runs: int = 5, seed: i
     labelled = vectors.select("station", preset_idx.alias("preset_cluster"),
                               *[nearest("features", m.centroids, "l1")[0].alias(f"r{i}") for i, m in enumerate(models)]).persist()
     # Overlap of every run's clusters with the preset clusters: runs * k * k counts.
-    overlap = {}
-    for i in range(runs):
-        for r in labelled.groupBy("preset_cluster", f"r{i}").count().collect():
-            overlap[(i, r["preset_cluster"], r[f"r{i}"])] = r["count"]
+    pairs = F.inline(F.array(*[F.struct(F.lit(i).alias("run"), F.col(f"r{i}").alias("c")) for i in range(runs)]))
+    overlap = {
+        (r.run, r.preset_cluster, r.c): r["count"]
+        for r in labelled.select("preset_cluster", pairs).groupBy("run", "preset_cluster", "c").count().collect()
+    }
     agree = F.lit(0)
     for i in range(runs):
         best = max(itertools.permutations(range(k)),
