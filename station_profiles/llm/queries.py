@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from station_profiles.llm import mixing, token_counts, token_records
+from station_profiles.llm import mixing, near_duplicates, page_text, phrase_index, secret_scan, token_counts, token_records, toxicity
 from station_profiles.llm.tables import read
 from station_profiles.session import new_work_dir
 
@@ -34,3 +34,45 @@ def document_token_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each document, and whether it is longer than a 2,048-token window."""
     return token_counts.count_tokens(read(spark, data_dir, "documents"), word_tokenizer())
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in each document: counts and a digest of the known forms, and all spans."""
+    spans = secret_scan.find_secrets(read(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    known = F.filter("spans", lambda s: s["kind"] < 3)
+    return spans.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+                        F.sha2(secret_scan.spans_text(known), 256).alias("base_sha256"),
+                        secret_scan.spans_text(F.col("spans")).alias("spans"))
+
+
+def fold(remainder: int) -> Column:
+    """Whether a document is in one of five folds, by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == remainder, F.lit(False))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from the labels outside one held-out fold."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(documents, read(spark, data_dir, "labels").where(~fold(0)))
+    return (toxicity.score_toxicity(documents, model, "score")
+            .select("doc_id", fold(0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats benchmark items, and which."""
+    index = phrase_index.index_phrases(read(spark, data_dir, "documents"))
+    hits = phrase_index.passage_hits(index, read(spark, data_dir, "benchmark"))
+    return hits.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                       F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of each web page, and its length in characters."""
+    return page_text.extract_text(read(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their three-word shingles; the first of each is kept."""
+    groups = near_duplicates.near_duplicate_groups(read(spark, data_dir, "documents"), shingle_words=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
