@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from station_profiles.llm import mixing, near_duplicates, page_text, phrase_index, secret_scan, token_counts, token_records, toxicity
+from station_profiles.llm import embedding_duplicates, mixing, near_duplicates, page_text, phrase_index, secret_scan, token_counts, token_records, toxicity
 from station_profiles.llm.tables import read
 from station_profiles.session import new_work_dir
 
@@ -76,3 +76,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word shingles; the first of each is kept."""
     groups = near_duplicates.near_duplicate_groups(read(spark, data_dir, "documents"), shingle_words=3, percent=85)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of equally labelled vectors with a cosine of 0.98 or more; the first of each is kept."""
+    groups = embedding_duplicates.near_duplicate_vectors(read(spark, data_dir, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
