@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from station_profiles.llm import embedding_duplicates, mixing, near_duplicates, page_text, phrase_index, secret_scan, token_counts, token_records, toxicity
+from station_profiles.llm import (
+    embedding_duplicates,
+    language_model,
+    mixing,
+    near_duplicates,
+    page_text,
+    phrase_index,
+    secret_scan,
+    token_counts,
+    token_records,
+    toxicity,
+)
 from station_profiles.llm.tables import read
 from station_profiles.session import new_work_dir
 
@@ -82,3 +93,11 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of equally labelled vectors with a cosine of 0.98 or more; the first of each is kept."""
     groups = embedding_duplicates.near_duplicate_vectors(read(spark, data_dir, "embeddings"))
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each text under a model learned outside one held-out fold, beside plain word counts."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    model = language_model.fit_language_model(documents.withColumn("trains", ~fold(1)), "trains")
+    return language_model.score_texts(documents, model).select(
+        "doc_id", fold(1).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -1,0 +1,78 @@
+"""Classes of texts that share their short words, such as languages.
+
+Classes start from the most common leading short words, take the texts that fit
+them best in a few sweeps over all texts, and merge when they use words alike.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from station_profiles.llm.tables import saved
+from station_profiles.llm.words import lower_words, word_codes
+
+#: Short words are counted in this many bins by their code.
+BINS = 4096
+LONGEST = 4
+FIRST_CLASSES, SWEEPS = 12, 4
+#: Classes merge if the overlap of their word shares (Bhattacharyya) is above this.
+ALIKE = 0.85
+
+
+def short_words(words: Sequence[bytes]) -> np.ndarray:
+    """Bins of the short words of a text."""
+    return (word_codes([w for w in words if len(w) <= LONGEST]) % np.uint64(BINS)).astype(np.int64)
+
+
+def best_class(bins: np.ndarray, log_shares: np.ndarray) -> int:
+    """The class whose word shares make the bins likeliest; the first if there are none."""
+    return int(log_shares[:, bins].sum(axis=1).argmax())
+
+
+def _bins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bins = [short_words(lower_words(t.as_py())) for t in batch.column(0)]
+        lead = [int(np.bincount(b).argmax()) if len(b) else None for b in bins]
+        yield pa.RecordBatch.from_arrays([pa.array([b.astype(np.uint16).tobytes() for b in bins], pa.binary()), pa.array(lead, pa.int32())], names=["bins", "lead"])
+
+
+def _sum_up(log_shares: np.ndarray | None, leads: Sequence[int]):
+    """Counts by class and bin, of all rows of a task together."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(leads) if log_shares is None else len(log_shares), BINS), np.int64)
+        for batch in batches:
+            for bins, lead in zip(*(c.to_pylist() for c in batch.columns)):
+                bins = np.frombuffer(bins, np.uint16).astype(np.int64)
+                if log_shares is not None or lead in leads:
+                    counts[leads.index(lead) if log_shares is None else best_class(bins, log_shares)] += np.bincount(bins, minlength=BINS)
+        where = np.nonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*where, counts[where])], names=["class", "bin", "n"])
+
+    return run
+
+
+def learn_classes(texts: DataFrame) -> np.ndarray:
+    """Log shares of the short-word bins, a row per class, from a table of ``text``."""
+    table = saved(texts.select("text").mapInArrow(_bins, "bins binary, lead int"), "short-words")
+    leads = [r.lead for r in table.where("lead is not null").groupBy("lead").count().orderBy(F.desc("count"), "lead").limit(FIRST_CLASSES).collect()]
+    log_shares = None if leads else np.zeros((1, BINS))
+    for _ in range(SWEEPS if leads else 0):
+        # At most FIRST_CLASSES times BINS rows.
+        rows = (table.mapInArrow(_sum_up(log_shares, leads), "class long, bin long, n long").groupBy("class", "bin").agg(F.sum("n").alias("n")).toPandas())
+        counts = np.zeros((FIRST_CLASSES, BINS))
+        counts[rows["class"], rows["bin"]] = rows["n"]
+        merged: list[np.ndarray] = []
+        for row in sorted(counts[counts.sum(axis=1) > 0], key=lambda r: (-r.sum(), r.argmax())):
+            near = [np.sqrt(row / row.sum() * m / m.sum()).sum() for m in merged]
+            if near and max(near) > ALIKE:
+                merged[int(np.argmax(near))] += row
+            else:
+                merged.append(row.copy())
+        smooth = np.array(merged) + 0.1
+        log_shares = np.log(smooth / smooth.sum(axis=1, keepdims=True))
+    return log_shares
