@@ -220,6 +220,8 @@ def fit_many(
     current = [[list(c) for c in cents] for cents in inits]
     history = [[(start_iteration, i, list(c), None) for i, c in enumerate(cents)] for cents in inits]
     done: dict[int, KMeansModel] = {}
+    if start_iteration >= max_iter:
+        return [KMeansModel(c, metric, 0, False, c, h) for c, h in zip(current, history)]
     iteration = start_iteration
     while len(done) < len(inits):
         iteration += 1

@@ -86,7 +86,12 @@ def duplicate_readings_report(readings: DataFrame) -> DataFrame:
 
 def delay_micros(ts: str = "ts", arrived: str = "ingested_at") -> Column:
     """Arrival delay in microseconds, on zone-free timestamps."""
-    return F.timestamp_diff("MICROSECOND", F.col(ts), F.col(arrived))
+    # The difference of two zone-free times is exact; timestamp_diff would go
+    # through the session's time zone and its clock changes.
+    delay = F.col(arrived) - F.col(ts)
+    part = lambda name: F.extract(F.lit(name), delay)
+    minutes = (part("DAY").cast("long") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return minutes * 60_000_000 + (part("SECOND") * 1_000_000).cast("long")
 
 
 def late_arrival_report(readings: DataFrame, threshold_seconds: int = 86400) -> DataFrame:

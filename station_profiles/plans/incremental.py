@@ -14,7 +14,7 @@ from station_profiles.functions.calendar import DAY_FIRST_MINUTE, ISO_MINUTE
 from station_profiles.operators import merge, stats
 from station_profiles.session import new_work_dir
 from station_profiles.sources import reading_lines, tables
-from station_profiles.sources.store import LoadStore, batch_chunks
+from station_profiles.sources.store import LoadStore, batch_chunks, epoch_kind
 
 
 def pending_batches(rows: DataFrame, store: LoadStore) -> DataFrame:
@@ -22,16 +22,35 @@ def pending_batches(rows: DataFrame, store: LoadStore) -> DataFrame:
     return rows.join(store.applied_batches(), "batch_id", "left_anti")
 
 
-def ingest_lines(spark: SparkSession, lines: DataFrame, store_path: str, time_layout: str = ISO_MINUTE) -> LoadStore:
-    """Parse the not-yet-loaded files among ``lines`` and append their
-    accepted rows, with the malformed lines as the ``quarantine`` side
-    output, as one committed load."""
+def pending_lines(lines: DataFrame, store: LoadStore) -> DataFrame:
+    """Lines the store holds neither as readings nor in its quarantine.  Lines
+    count one by one, as a file may arrive in parts."""
+    for part in ("data", "quarantine"):
+        loaded = store.read(part)
+        if loaded is not None:
+            lines = lines.join(loaded.select("batch_id", "line_no"), ["batch_id", "line_no"], "left_anti")
+    return lines
+
+
+def ingest_lines(
+    spark: SparkSession,
+    lines: DataFrame,
+    store_path: str,
+    time_layout: str = ISO_MINUTE,
+    stream_epoch: tuple[str, int] | None = None,
+) -> LoadStore:
+    """Parse the not-yet-loaded ``lines`` and append their accepted rows, with
+    the malformed lines as the ``quarantine`` side output, as one committed
+    load.  A stream gives its id and epoch; an epoch counts once."""
     store = LoadStore(spark, store_path)
-    todo = pending_batches(lines, store)
+    if stream_epoch and store.has_epoch(*stream_epoch):
+        return store
+    todo = pending_lines(lines, store)
     parsed = reading_lines.parse_lines(todo, time_layout).persist()
     store.append(
         reading_lines.accepted(parsed),
-        todo.select("batch_id"),
+        [stream_epoch[1]] if stream_epoch else todo.select("batch_id"),
+        kind=epoch_kind(stream_epoch[0]) if stream_epoch else "delta",
         extra={"quarantine": reading_lines.quarantined(parsed).select("batch_id", "line_no", "line", "reason")},
     )
     parsed.unpersist()

@@ -35,6 +35,12 @@ def new_load_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def epoch_kind(stream: str) -> str:
+    """The kind of a commit entry that records epochs of one stream.  Every
+    stream counts its epochs from 0, so its id is part of the entry."""
+    return f"epoch:{stream}"
+
+
 class LoadStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -75,7 +81,7 @@ class LoadStore:
     def applied_batches(self) -> DataFrame:
         """``batch_id`` of every batch some committed load applied."""
         c = self.commits()
-        return c.where(F.col("batch_id").isNotNull() & (F.col("kind") != "epoch")).select("batch_id").distinct()
+        return c.where(F.col("batch_id").isNotNull() & ~F.col("kind").startswith("epoch")).select("batch_id").distinct()
 
     def _commit(self, load: str, rows: DataFrame) -> None:
         rows.select(
@@ -109,9 +115,9 @@ class LoadStore:
     ) -> str | None:
         """Write one load and commit it as applying ``batch_ids`` (a
         one-column DataFrame or a list).  The commit entry is written from
-        the ids directly, after the data.  ``kind="epoch"`` records stream
-        epochs instead of delivery batches.  Nothing is written when there
-        are no ids."""
+        the ids directly, after the data.  ``kind=epoch_kind(stream)`` records
+        epochs of a stream instead of delivery batches.  Nothing is written
+        when there are no ids."""
         rows = self._batch_rows(batch_ids, kind)
         if rows.limit(1).count() == 0:
             return None
@@ -122,10 +128,9 @@ class LoadStore:
         self._commit(load, rows)
         return load
 
-    def applied_epochs(self) -> set[int]:
-        """Stream epochs already committed (a short list per stream)."""
-        rows = self.commits().where(F.col("kind") == "epoch").select("batch_id").distinct().collect()
-        return {int(r.batch_id) for r in rows}
+    def has_epoch(self, stream: str, epoch: int) -> bool:
+        """Whether this epoch of this stream is committed."""
+        return not self.commits().where((F.col("kind") == epoch_kind(stream)) & (F.col("batch_id") == epoch)).isEmpty()
 
     def compact(self, merged: DataFrame, batch_ids: DataFrame | list[int] | None = None) -> str:
         """Write ``merged`` (the state of all active loads, plus ``batch_ids``

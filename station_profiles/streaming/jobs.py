@@ -12,7 +12,7 @@ from station_profiles.operators import kmeans as km
 from station_profiles.operators import merge, stats
 from station_profiles.operators.readings import is_complete
 from station_profiles.plans.incremental import ingest_lines
-from station_profiles.sources.store import LoadStore, path_exists
+from station_profiles.sources.store import LoadStore, epoch_kind, path_exists
 
 
 def read_landing(spark: SparkSession, path: str, schema: StructType | str, files_per_trigger: int = 1) -> DataFrame:
@@ -32,6 +32,12 @@ def _run(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when it made its checkpoint folder; a
+    new checkpoint, even in the same place, has another."""
+    return spark.read.json(f"{checkpoint}/metadata").first().id
+
+
 def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
 
@@ -75,14 +81,14 @@ def period_means_table(spark: SparkSession, out_path: str, period: str = "month"
 def stream_latest_readings(readings: DataFrame, store_path: str, checkpoint: str) -> None:
     """Merge each micro-batch of deliveries into a store keeping the latest
     version per station and time.  A delivery batch may arrive spread over
-    several micro-batches, so the store records stream epochs: an epoch it
-    already committed is skipped when retried."""
+    several micro-batches, so the store records the stream's epochs: one it
+    already committed is skipped when retried.  Several streams can feed a store."""
 
     def merge_batch(df: DataFrame, epoch: int) -> None:
         store = LoadStore(df.sparkSession, store_path)
-        if epoch in store.applied_epochs():
-            return
-        store.append(merge.latest_versions(df), [epoch], kind="epoch")
+        stream = stream_id(df.sparkSession, checkpoint)
+        if not store.has_epoch(stream, epoch):
+            store.append(merge.latest_versions(df), [epoch], kind=epoch_kind(stream))
 
     _run(readings.writeStream.foreachBatch(merge_batch), checkpoint)
 
@@ -97,10 +103,11 @@ def merged_store(spark: SparkSession, store_path: str) -> DataFrame:
 
 def stream_ingest_lines(lines: DataFrame, store_path: str, checkpoint: str, time_layout: str = ISO_MINUTE) -> None:
     """Parse raw reading files as they land; accepted rows and the
-    quarantine go to the reading store, one committed load per micro-batch."""
+    quarantine go to the reading store, one committed load per micro-batch.
+    The lines of a file may land in several micro-batches."""
 
     def load(df: DataFrame, epoch: int) -> None:
-        ingest_lines(df.sparkSession, df, store_path, time_layout)
+        ingest_lines(df.sparkSession, df, store_path, time_layout, (stream_id(df.sparkSession, checkpoint), epoch))
 
     _run(lines.writeStream.foreachBatch(load), checkpoint)
 
