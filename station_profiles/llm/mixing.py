@@ -77,7 +77,7 @@ def plan_mix(documents: DataFrame, weights: Sequence[float], max_epochs: float)
     return (targets.join(edge, F.col("source").eqNullSafe(F.col("of")), "left")
             .join(inside, F.col("source").eqNullSafe(F.col("in")), "left")
             .select("source", "source_size", "target", "epochs",
-                    F.when(F.col("high").isNull(), STEP * STEP)
+                    F.when((F.col("wanted") <= 0) & (F.col("source_size") > 0), 0).when(F.col("high").isNull(), STEP * STEP)
                     .otherwise(F.coalesce(F.col("last") + 1, F.col("high") * STEP)).alias("cut")))
 
 
