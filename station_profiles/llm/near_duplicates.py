@@ -92,12 +92,68 @@ def _compare(size: int, percent: int):
     return compare
 
 
+def _differences(size: int, percent: int):
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        lengths = [len(codes) for *_, codes in rows]
+        ids = [np.repeat(np.array([row[i] for row in rows], np.int64), lengths) for i in range(3)]
+        flags = [np.repeat([row[3] for row in rows], lengths), np.concatenate([row[4] for row in rows])]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (*ids, *flags, np.concatenate([row[5] for row in rows]).astype(np.int64))],
+                                          names=["centre", "node", "part", "seeks", "seen", "code"])
+
+    def differ(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, centre, rows, held = None, None, [], 0
+        for batch in batches:
+            for a, b, part, text_a, text_b in zip(*batch.columns):
+                if a != last:
+                    last, centre = a, shingle_codes(text_a.as_py(), size)
+                own = shingle_codes(text_b.as_py(), size)
+                added = np.setdiff1d(own, centre, assume_unique=True)
+                removed = np.setdiff1d(centre, own, assume_unique=True)
+                codes = np.concatenate([added, removed])
+                # With fewer differences in common, a text that isn't linked with the centre isn't linked with this one.
+                need = (percent * len(added) + 100 * len(removed)) // (100 + percent) + 1
+                seen = np.arange(len(codes)) <= len(codes) - need
+                linked = 100 * (len(own) - len(added)) >= percent * (len(centre) + len(added))
+                if linked:
+                    codes, seen = codes[seen], seen[seen]
+                rows.append((a.as_py(), b.as_py(), part.as_py(), not linked, seen, codes))
+                held += len(codes)
+                if held > 100_000:
+                    yield batch_of(rows)
+                    rows, held = [], 0
+        if rows:
+            yield batch_of(rows)
+
+    return differ
+
+
+def with_texts(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` and their other columns, followed by both texts."""
+    texts = documents.select("doc_id", "text")
+    members = pairs.join(texts, pairs.b == texts.doc_id).select(*pairs.columns, F.col("text").alias("text_b"))
+    return members.join(texts, members.a == texts.doc_id).select(*pairs.columns, F.col("text").alias("text_a"), "text_b")
+
+
 def confirm_links(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose texts share enough of their shingles."""
-    texts = documents.select("doc_id", "text")
-    members = pairs.join(texts, pairs.b == texts.doc_id).select("a", "b", F.col("text").alias("text_b"))
-    return (members.join(texts, members.a == texts.doc_id).select("a", "b", F.col("text").alias("text_a"), "text_b")
-            .mapInArrow(_compare(size, percent), "a long, b long"))
+    return with_texts(pairs, documents).mapInArrow(_compare(size, percent), "a long, b long")
+
+
+def pairs_by_differences(around: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` that may be linked though a centre that both were compared with
+    doesn't link them; ``around`` holds the centre ``a``, a text ``b`` and its ``part``.
+
+    A text x that isn't linked with the centre can be linked with m only if x and m
+    differ from the centre in the same shingles, in about half of all those of m.  So
+    m shows just enough of its differences that one of them must be among those of x,
+    the added ones first, since they are rare.  A text that misses the threshold
+    narrowly thus meets few members of a large group of copies, and no link is lost."""
+    differences = saved(with_texts(around, documents).mapInArrow(
+        _differences(size, percent), "centre long, node long, part long, seeks boolean, seen boolean, code long"), "differences")
+    x = differences.where("seeks").select("centre", "code", F.col("node").alias("x"), F.col("part").alias("p"))
+    m = differences.where("seen").select("centre", "code", F.col("node").alias("m"), F.col("part").alias("q"))
+    return (x.join(m, (x.centre == m.centre) & (x.code == m.code) & (x.p != m.q))
+            .select(F.least("x", "m").alias("a"), F.greatest("x", "m").alias("b")).distinct())
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -111,15 +167,15 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     id are one document if their texts are alike.
 
     Texts with equal sets are one class from the start.  Stars are drawn twice, the
-    second time around another text, and last every pair that still lies in one
-    bucket but in two components is compared, so no link between components is lost
-    to the choice of a centre."""
+    second time among the texts that the first centre of a bucket left out.  Last come
+    the pairs that still lie in one bucket but in two components, as far as their
+    differences from the centre allow a link, so none is lost to the choice of a centre."""
     sketches = saved(documents.select("doc_id", "text").mapInArrow(
         _sketches(shingle_words), "doc_id long, n_shingles long, name binary, bands array<long>"), "sketches")
     named = sketches.where("name is not null and doc_id is not null")
     classes = saved(named.groupBy("name").agg(F.min("doc_id").alias("first"), F.any_value("bands").alias("bands")), "classes")
     buckets = classes.select(F.explode("bands").alias("bucket"), F.col("first").alias("node"))
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).where("n > 1")
+    shared = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
     members = saved(buckets.join(shared, "bucket"), "buckets")
 
     links = saved(confirm_links(members.where("node <> low").select(F.col("low").alias("a"), F.col("node").alias("b")).distinct(),
@@ -127,15 +183,19 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     parts = connected_components(links)
     for step in ("second", "last"):
         placed = (members.where("n > 2").join(parts, "node", "left")
-                  .select("bucket", "node", "low", "high", F.coalesce("component", "node").alias("part")))
-        split = placed.groupBy("bucket").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("bucket")
+                  .select("bucket", "node", "low", F.coalesce("component", "node").alias("part")))
+        split = (placed.groupBy("bucket").agg(F.min("part").alias("p"), F.max("part").alias("q"),
+                                              F.max(F.when(F.col("node") == F.col("low"), F.col("part"))).alias("low_part"))
+                 .where("p < q").select("bucket", "low_part"))
         placed = saved(placed.join(split, "bucket"), "split-buckets")
-        one, other = placed.select("bucket", F.col("node").alias("a"), F.col("part").alias("p")), placed.withColumnRenamed("node", "b")
         if step == "second":
-            one = one.join(shared.select("bucket", F.col("high").alias("a")), ["bucket", "a"])
-        pairs = (one.join(other, "bucket").where((F.col("p") != F.col("part")) & (F.col("a") != F.col("low")) & (F.col("b") != F.col("low")))
-                 .where(F.lit(True) if step == "second" else (F.col("a") < F.col("b")) & (F.col("b") != F.col("high")))
-                 .select("a", "b").distinct())
+            rest = placed.where("part <> low_part")
+            centres = rest.groupBy("bucket").agg(F.min(F.struct("node", "part")).alias("centre"))
+            pairs = (rest.join(centres, "bucket").where("part <> centre.part")
+                     .select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct())
+        else:
+            around = placed.where("node <> low").select(F.col("low").alias("a"), F.col("node").alias("b"), "part").distinct()
+            pairs = pairs_by_differences(around, documents, shingle_words, percent)
         more = saved(confirm_links(pairs, documents, shingle_words, percent), f"{step}-links")
         if not more.isEmpty():
             links = links.union(more)
