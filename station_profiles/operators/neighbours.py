@@ -22,6 +22,8 @@ Identifying Density-Based Local Outliers" (SIGMOD 2000).
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
+from itertools import accumulate
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -63,12 +65,16 @@ def nearest_neighbours(features: DataFrame, n: int, approximate: bool = False) -
     )
     keyed = materialize(keyed)
     lo, hi = keyed.agg(F.min("s0").alias("lo"), F.max("s0").alias("hi")).first()
-    spread = max(hi - lo, 1e-12)
-    width = max(spread * min(1.0, 3.0 * (n + 1) / total), 1e-12)
+    # No two vectors are farther apart than twice the largest distance to the mean.
+    spread, reach = hi - lo, 2.0 * hi * (1 + 1e-9) + 1e-12
+    width = spread * 3.0 * (n + 1) / total
     pending = keyed
     found = []
     order = Window.partitionBy("station").orderBy("distance", "other")
     while True:
+        if width <= 0 or width >= spread:
+            # Neighbouring bands hold every vector by now: accept any distance.
+            width = reach
         cands = None
         for j in range(len(pivots)):
             band = F.floor(F.col(f"s{j}") / F.lit(width)).cast("long")
@@ -95,10 +101,10 @@ def nearest_neighbours(features: DataFrame, n: int, approximate: bool = False) -
         pending = materialize(pending.join(resolved, "station", "left_anti"))
         if pending.limit(1).count() == 0:
             break
-        if width > 4 * spread + 1:
-            # Every pair is within reach; vectors still pending have fewer
-            # than n others, which cannot happen after the clamp above.
-            raise RuntimeError("neighbour search did not converge")
+        if width >= reach:
+            # Every pair was compared; only a repeated station name leaves a
+            # vector with fewer than n others.
+            raise ValueError("station names must be unique")
         width *= 2
     out = found[0]
     for d in found[1:]:
@@ -130,8 +136,8 @@ def exact_percentile(df: DataFrame, col: str, q: float) -> float | None:
 
     An approximate quantile summary brackets the wanted ranks, a count gives
     the rank of the bracket's lower end, and only the values inside the
-    bracket (a small fraction of the column) are sorted.  If the bracket
-    misses, it widens and tries again.
+    bracket (a small fraction of the column) are sorted, equal ones as one row
+    with their count.  If the bracket misses, it widens and tries again.
     """
     if not 0.0 <= q <= 1.0:
         raise ValueError("q must be within [0, 1]")
@@ -151,10 +157,10 @@ def exact_percentile(df: DataFrame, col: str, q: float) -> float | None:
         if qhi == 1.0:
             b = vals.agg(F.max("v")).first()[0]
         below = vals.where(F.col("v") < F.lit(a)).count()
-        inside = [r.v for r in vals.where((F.col("v") >= F.lit(a)) & (F.col("v") <= F.lit(b))).orderBy("v").collect()]
-        if below <= lo_rank and below + len(inside) > hi_rank:
-            v_lo = inside[lo_rank - below]
-            v_hi = inside[hi_rank - below]
+        inside = vals.where((F.col("v") >= F.lit(a)) & (F.col("v") <= F.lit(b))).groupBy("v").count().orderBy("v").collect()
+        ends = list(accumulate((r["count"] for r in inside), initial=below))
+        if below <= lo_rank and ends[-1] > hi_rank:
+            v_lo, v_hi = (inside[bisect_right(ends, rank) - 1].v for rank in (lo_rank, hi_rank))
             return v_lo + frac * (v_hi - v_lo)
         delta *= 4
 

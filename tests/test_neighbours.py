@@ -55,3 +55,30 @@ def test_exact_percentile(spark):
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     for q in (0.0, 0.05, 0.5, 0.95, 1.0):
         assert nb.exact_percentile(df, "v", q) == pytest.approx(float(np.percentile(vals, q * 100)))
+
+
+@pytest.mark.parametrize(
+    "pts",
+    [
+        [[0.0, 0.0], [10.0, 10.0]],
+        [[10.0 * (i == j) for j in range(6)] for i in range(6)],
+        [[3.0, 4.0]] * 5,
+    ],
+    ids=["two distant points", "equidistant points", "one point repeated"],
+)
+def test_points_at_one_distance_from_the_mean(spark, pts):
+    names = [f"s{i:03d}" for i in range(len(pts))]
+    got = {r.station: r.lof for r in nb.local_outlier_factor(vectors(spark, pts, names), 3).collect()}
+    assert np.allclose([got[n] for n in names], brute_lof(pts, names, 3))
+
+
+def test_repeated_station_names_are_refused(spark):
+    with pytest.raises(ValueError, match="unique"):
+        nb.nearest_neighbours(vectors(spark, [[0.0], [1.0]], ["a", "a"]), 1)
+
+
+def test_exact_percentile_of_equal_values(spark):
+    vals = [1.0] * 700 + [2.0] * 200 + [5.0]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    for q in (0.5, 0.777, 0.9, 0.999, 1.0):
+        assert nb.exact_percentile(df, "v", q) == pytest.approx(float(np.percentile(vals, q * 100)))
