@@ -140,20 +140,29 @@ def confirm_links(pairs: DataFrame, documents: DataFrame, size: int, percent: in
 
 
 def pairs_by_differences(around: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs ``a, b`` that may be linked though a centre that both were compared with
-    doesn't link them; ``around`` holds the centre ``a``, a text ``b`` and its ``part``.
+    """Pairs ``a, b`` that may link parts; ``around`` holds a centre ``a`` in the part
+    ``home`` and a text ``b`` in ``part``.  Texts that the centre links are found at once.
 
     A text x that isn't linked with the centre can be linked with m only if x and m
     differ from the centre in the same shingles, in about half of all those of m.  So
     m shows just enough of its differences that one of them must be among those of x,
     the added ones first, since they are rare.  A text that misses the threshold
     narrowly thus meets few members of a large group of copies, and no link is lost."""
-    differences = saved(with_texts(around, documents).mapInArrow(
+    differences = saved(with_texts(around.select("a", "b", "part"), documents).mapInArrow(
         _differences(size, percent), "centre long, node long, part long, seeks boolean, seen boolean, code long"), "differences")
     x = differences.where("seeks").select("centre", "code", F.col("node").alias("x"), F.col("part").alias("p"))
     m = differences.where("seen").select("centre", "code", F.col("node").alias("m"), F.col("part").alias("q"))
+    linked = differences.where("not seeks").select(F.col("centre").alias("a"), F.col("node").alias("b"))
     return (x.join(m, (x.centre == m.centre) & (x.code == m.code) & (x.p != m.q))
-            .select(F.least("x", "m").alias("a"), F.greatest("x", "m").alias("b")).distinct())
+            .select(F.least("x", "m").alias("a"), F.greatest("x", "m").alias("b"))
+            .union(around.where("part <> home").select("a", "b").join(linked, ["a", "b"], "left_semi")).distinct())
+
+
+def hubs(links: DataFrame) -> DataFrame:
+    """``node, hub``: the centre with most links (``degree, id``) among a node and those it is linked with."""
+    degrees = links.groupBy("a").agg(F.struct(F.count("*").alias("degree"), F.col("a").alias("id")).alias("hub"))
+    return (links.join(degrees, "a").select(F.col("b").alias("node"), "hub").union(degrees.select("a", "hub"))
+            .groupBy("node").agg(F.max("hub").alias("hub")))
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -194,7 +203,11 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
             pairs = (rest.join(centres, "bucket").where("part <> centre.part")
                      .select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct())
         else:
-            around = placed.where("node <> low").select(F.col("low").alias("a"), F.col("node").alias("b"), "part").distinct()
+            # An edited copy as centre would differ from all others alike, so take the text with most links.
+            placed = placed.join(hubs(links), "node", "left").withColumn("hub", F.coalesce("hub", F.struct(F.lit(0).cast("long").alias("degree"), F.col("node").alias("id"))))
+            centres = placed.groupBy("bucket").agg(F.max(F.struct("hub", "part")).alias("centre"))
+            around = (placed.join(centres, "bucket").where("node <> centre.hub.id")
+                      .select(F.col("centre.hub.id").alias("a"), F.col("centre.part").alias("home"), F.col("node").alias("b"), "part").distinct())
             pairs = pairs_by_differences(around, documents, shingle_words, percent)
         more = saved(confirm_links(pairs, documents, shingle_words, percent), f"{step}-links")
         if not more.isEmpty():
