@@ -174,8 +174,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 20
         F.col("good") > 0, F.col("good") * F.log(F.col("good") / seen / max(1 - rate, 1e-9))).otherwise(0)
     telling = (sample.mapInArrow(_features, "feature string, toxic int").groupBy("feature")
                .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-               .where((F.col("bad") >= max(3, toxic // 100)) & (odds > 4) & (evidence > 12)).select("feature", odds.alias("weight")))
-    # Each feature is in a hundredth of the toxic texts of a bounded sample, so there are few.
+               .where((F.col("bad") >= 3) & (odds > 4) & (evidence > 12)).select("feature", odds.alias("weight")))
+    # The texts are a bounded sample, and few of their words pass, so the list is short.
     model.insults = {r.feature: r.weight for r in telling.collect()}
     known = model.insults
 
