@@ -31,21 +31,79 @@ CONTAINERS = frozenset("body main article section div nav header footer aside fo
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li tr dt dd pre hr address figcaption caption html details summary fieldset".split())
 SPACES = frozenset(("br", "td", "th"))
 ARTICLES = frozenset(("article", "main"))
-#: Elements that never hold article text, and names in class, id and role that say the same of others.
-OTHERS = frozenset("nav footer aside form menu dialog head".split())
+#: Elements that never hold article text, and names in class, id and role that hint at the same for others.
+OTHERS = frozenset("nav footer aside menu dialog head".split())
 OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement promo sponsor sponsored banner sidebar menu nav navbar navigation breadcrumb breadcrumbs "
     "footer header masthead notice cookie cookies consent comment comments disqus share sharing social related newsletter "
     "subscribe popup modal login search pagination complementary contentinfo".split())
+#: Readers' comments can be longer than the article.
+COMMENTS = frozenset("comment comments disqus".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 NAME_PARTS = re.compile(r"[^a-z]+")
 
 
-class Block:
-    __slots__ = ("path", "text", "linked", "article")
+class Hint:
+    """A container that may hold other things than the article, and the next one around it."""
+
+    __slots__ = ("around", "never", "header", "comments", "prose", "article", "titled")
+
+    def __init__(self, around: Hint | None, never: bool, header: bool, comments: bool):
+        self.around, self.never, self.header, self.comments = around, never, header, comments
+        self.prose, self.article, self.titled = 0, False, False
+
+    def chain(self) -> Iterator[Hint]:
+        hint = self
+        while hint:
+            yield hint
+            hint = hint.around
 
-    def __init__(self, path: str, text: str, linked: int, article: bool):
-        self.path, self.text, self.linked, self.article = path, text, linked, article
+    def misleads(self, prose: int) -> bool:
+        """Whether the container holds the article all the same: its element, or
+        most of the page's prose."""
+        if self.never or self.article:
+            return not self.never
+        return 0 < prose <= 2 * self.prose and (not self.comments or self.titled or 9 * prose <= 10 * self.prose)
+
+
+class Block:
+    __slots__ = ("path", "text", "linked", "article", "hint", "title")
+
+    def __init__(self, path: str, text: str, linked: int, article: bool, hint: Hint | None, title: bool):
+        self.path, self.text, self.linked, self.article, self.hint, self.title = path, text, linked, article, hint, title
+
+    @property
+    def prose(self) -> int:
+        return max(len(self.text) - 2 * self.linked, 0)
+
+
+def _hint(tag: str, names: list[str], article: bool, around: Hint | None) -> Hint | None:
+    if tag == "body":
+        return None
+    found = set() if tag in ARTICLES else set(names) & OTHER_NAMES
+    if tag == "header":
+        found.add(tag)
+    if article:
+        found.discard("header")  # it's the article's own
+    if tag in OTHERS or tag == "form" or found:
+        return Hint(around, tag in OTHERS, found == {"header"}, not COMMENTS.isdisjoint(found))
+    return around
+
+
+def _without_others(blocks: list[Block]) -> list[Block]:
+    """Blocks outside of containers that are rightly said to hold other things;
+    of a header, the main heading stays as a title."""
+    for b in blocks:
+        for hint in b.hint.chain() if b.hint else ():
+            hint.prose += b.prose
+    prose = sum(b.prose for b in blocks)
+    kept = []
+    for b in blocks:
+        others = [h for h in b.hint.chain() if not h.misleads(prose)] if b.hint else []
+        b.title = b.title and bool(others)
+        if not others or b.title and all(h.header for h in others):
+            kept.append(b)
+    return kept
 
 
 def _names(rest: str) -> list[str]:
@@ -55,16 +113,17 @@ def _names(rest: str) -> list[str]:
 def page_blocks(page: str | None) -> list[Block]:
     """Blocks of text in page order, without those of menus, forms, adverts and
     the like.  Each has the path of its containers, the characters inside links,
-    and whether an article element holds it."""
+    whether an article element holds it, and whether it is a title from a header."""
     blocks: list[Block] = []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, other, article
+    stack: list[tuple[str, str, Hint | None, bool]] = [("", "", None, False)]  # tag, path, hint, article
     parts: list[str] = []
     links: list[str] = []
-    in_link = False
+    in_link = in_title = False
 
     def close_block() -> None:
-        if parts and not stack[-1][2] and (text := " ".join(html.unescape("".join(parts)).split())):
-            blocks.append(Block(stack[-1][1], text, len("".join(links)), stack[-1][3]))
+        if parts and (text := " ".join(html.unescape("".join(parts)).split())):
+            _, path, hint, article = stack[-1]
+            blocks.append(Block(path, text, len("".join(links)), article, hint, in_title))
         parts.clear()
         links.clear()
 
@@ -83,19 +142,25 @@ def page_blocks(page: str | None) -> list[Block]:
             in_link = not m["end"]
         elif tag in BLOCKS:
             close_block()
+            in_title = tag == "h1" and not m["end"]
+            if in_title and stack[-1][2]:
+                for hint in stack[-1][2].chain():
+                    hint.titled = True
             if tag in CONTAINERS and m["end"]:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
                 if depth:
                     del stack[depth:]
             elif tag in CONTAINERS:
-                _, path, other, article = stack[-1]
+                _, path, hint, article = stack[-1]
                 names = _names(m["rest"]) if m["rest"] else []
-                other |= tag in OTHERS or tag == "header" and not article or tag not in ARTICLES and tag != "body" and not OTHER_NAMES.isdisjoint(names)
-                stack.append((tag, f"{path}/{'.'.join((tag, *names))}", other, article or tag in ARTICLES))
+                if hint and (tag == "main" or tag == "article" and all(t != tag for t, *_ in stack)):
+                    for h in hint.chain():
+                        h.article = True
+                stack.append((tag, f"{path}/{'.'.join((tag, *names))}", _hint(tag, names, article, hint), article or tag in ARTICLES))
     if at < len(page):
         parts.append(page[at:])
     close_block()
-    return blocks
+    return _without_others(blocks)
 
 
 def host(url: Column) -> Column:
@@ -104,8 +169,9 @@ def host(url: Column) -> Column:
 
 
 def text_token(block: Block) -> str:
-    """Short name of a text at its place; containers' names begin with a slash."""
-    return xxhash.xxh3_128_hexdigest(f"{block.path}\n{block.text}")
+    """Short name of a text at its place; containers' names begin with a slash,
+    those of titles from headers with a number sign."""
+    return "#" * block.title + xxhash.xxh3_128_hexdigest(f"{block.path}\n{block.text}")
 
 
 def _tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +183,7 @@ def _tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for b in page_blocks(page):
                 steps = b.path.split("/")
                 for token in ["/".join(steps[: i + 1]) for i in range(len(steps))]:
-                    seen.setdefault(token, [1, 0])[1] += max(len(b.text) - 2 * b.linked, 0)
+                    seen.setdefault(token, [1, 0])[1] += b.prose
                 if not b.article:
                     seen.setdefault(text_token(b), [0, 0])[0] += 1
             rows += [(where, code, token, n, prose) for token, (n, prose) in seen.items()]
@@ -135,7 +201,8 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     Articles lie in the innermost container that is in the frame, or else in half
     of the pages, and holds half of the host's prose; an article element comes
     first.  A text outside article elements is fixed if at least half of the pages,
-    and eight, have it at the same place."""
+    and eight, have it at the same place; for a title from a header, which may be
+    the site's name, two are enough."""
     tokens = (pages.select(host(F.col("url")).alias("host"), F.xxhash64("page_id", "url").alias("page"), "html")
               .mapInArrow(_tokens, "host string, page long, token string, n long, prose long")
               .groupBy("host", "token")
@@ -150,15 +217,18 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     rank = F.struct(tag.isin(*ARTICLES), in_frame, F.length("token"), "token")
     return (tokens.join(root, "host").groupBy("host")
             .agg(F.max_by("token", F.when(~is_text & half & (F.col("prose") * 2 >= F.col("root_prose")), rank)).alias("main"),
-                 F.collect_list(F.when(is_text & half & (F.col("pages") >= 8), F.col("token"))).alias("fixed")))
+                 F.collect_list(F.when(is_text & half & ((F.col("pages") >= 8) | F.col("token").startswith("#")), F.col("token"))).alias("fixed")))
 
 
 def slot_text(page: str | None, main: str | None, fixed: Collection[str]) -> str:
-    """What a page puts into the article slot of its host's template.  A page
-    without that slot gives its article elements, or else all its free texts."""
+    """What a page puts into the article slot of its host's template, with a title
+    from a header beside the slot unless an article element fills it.  A page without that slot gives its article elements, or else all its free texts."""
     blocks = page_blocks(page)
     free = [b for b in blocks if b.article or not fixed or text_token(b) not in fixed] or blocks
     inside = [b for b in free if main and (b.path == main or b.path.startswith(main + "/"))]
+    if inside and not inside[0].article:
+        around, slot = main.rpartition("/")[0] + "/", set(inside)
+        inside = [b for b in free if b in slot or b.title and b.path.startswith(around)]
     return "\n".join(b.text for b in inside or [b for b in free if b.article] or free)
 
 

@@ -20,6 +20,23 @@ def test_page_text(spark):
     assert got[90] == got[91] == got[92] == ""
 
 
+def test_page_text_in_containers_with_misleading_names(spark):
+    # Invented pages; class and id name neighbours of the article.
+    story = "Long story number {0} " + "with words " * 20
+    layouts = {
+        "a": '<div class="content has-sidebar"><article><h1>T{0}</h1><p>' + story + '</article><div class="sidebar">about us</div></div>',
+        "b": '<div id="page-with-header"><div class="header"><h1>My site</h1></div><div class="post"><div class="post-header"><h1>T{0}</h1>by me</div>'
+             '<div class="text"><p>' + story + '</div></div><div class="comments"><p>me too</div></div>',
+        "c": '<form id="f"><article><div class="post-header"><h1>T{0}</h1></div><p>' + story + '<div class="comments"><p>no</div></article></form>',
+    }
+    rows = [(i * 10 + ord(k), f"http://{k}.example/{i}", f"<html><head><body>{page.format(i)}") for k, page in layouts.items() for i in range(5)]
+    got = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 15
+    for r in got:
+        i = r.url[-1]
+        assert r.text == f"T{i}\n{story.format(i).strip()}"
+
+
 def test_near_duplicate_vectors(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(40, 24))
