@@ -11,9 +11,11 @@ only they as the probing side.  The width starts where an average band
 holds a few times n vectors, so the join emits about that many pairs per
 vector instead of all pairs.
 
-``approximate=True`` adds a second pivot and accepts a vector as soon as it
-has n candidates, which bounds the work on very many stations at the price
-of occasionally missing a true neighbour.
+``approximate=True`` bounds the work on very many stations at the price of
+occasionally missing a true neighbour.  Random projections halve the vectors
+again and again into small cells, in several independent ways, and vectors
+that share a cell are compared.  More ways follow until they hardly find
+nearer vectors, so the share of true neighbours holds at any size.
 
 Local Outlier Factor follows Breunig, Kriegel, Ng and Sander, "LOF:
 Identifying Density-Based Local Outliers" (SIGMOD 2000).
@@ -22,9 +24,12 @@ Identifying Density-Based Local Outliers" (SIGMOD 2000).
 from __future__ import annotations
 
 import math
+import random
 from bisect import bisect_right
 from itertools import accumulate
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +38,9 @@ from station_profiles.functions.vectors import vector_literal
 from station_profiles.session import materialize
 
 LRD_EPSILON = 1e-10
+#: Ways to halve the vectors that are tried at a time, and the share of nearer
+#: vectors among all neighbours at which a further time is the last.
+WAYS, STILL_NEARER = 8, 0.01
 
 
 def _euclid(a, b):
@@ -40,15 +48,57 @@ def _euclid(a, b):
     return F.sqrt(F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x))
 
 
-def _pivot(features: DataFrame, which: int) -> list[float]:
+def _pivot(features: DataFrame) -> list[float]:
     width = features.select(F.size("features").alias("w")).first().w
-    if which == 0:
-        row = features.agg(*[F.avg(F.col("features").getItem(i)).alias(f"c{i}") for i in range(width)]).first()
-        return [float(row[f"c{i}"]) for i in range(width)]
-    # Second pivot: the vector farthest from the mean, a far corner of the cloud.
-    mean = _pivot(features, 0)
-    far = features.orderBy(_euclid(F.col("features"), vector_literal(mean)).desc(), "station").first()
-    return [float(x) for x in far.features]
+    row = features.agg(*[F.avg(F.col("features").getItem(i)).alias(f"c{i}") for i in range(width)]).first()
+    return [float(row[f"c{i}"]) for i in range(width)]
+
+
+def _in_cells(features: DataFrame, n: int, total: int, seed: int) -> DataFrame:
+    """``station, other, distance``: the n nearest in each cell a vector is in."""
+    width = features.select(F.size("features").alias("w")).first().w
+    rng = random.Random(seed)
+    cells = features.select("station", "features", F.explode(F.array(*map(F.lit, range(WAYS)))).alias("way")).withColumn("cell", F.lit(0).cast("long"))
+    for level in range(max(0, int(math.log2(total / (8 * (n + 1)))))):
+        ways = F.array(*[vector_literal([rng.gauss(0, 1) for _ in range(width)]) for _ in range(WAYS)])
+        along = F.aggregate(F.zip_with("features", ways[F.col("way")], lambda x, y: x * y), F.lit(0.0), lambda a, x: a + x)
+        placed = materialize(cells.withColumn("along", along))
+        middle = placed.groupBy("way", "cell").agg(F.percentile_approx("along", 0.5, 1000).alias("middle"))
+        # Equal vectors are dealt out by name, so that no cell stays large.
+        coin = F.pmod(F.xxhash64("station", "way", F.lit(seed + level)), F.lit(2)) == 1
+        upper = (F.col("along") > F.col("middle")) | ((F.col("along") == F.col("middle")) & coin)
+        cells = placed.join(middle, ["way", "cell"]).select("station", "features", "way", (F.col("cell") * 2 + upper.cast("long")).alias("cell"))
+
+    def nearest(cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.sort_values("station")
+        names, points = cell["station"].to_numpy(), np.stack(cell["features"].to_numpy())
+        found = []
+        for i, point in enumerate(points):
+            distance = np.sqrt(((points - point) ** 2).sum(axis=1))
+            order = np.argsort(distance, kind="stable")
+            order = order[order != i][:n]
+            found.append(pd.DataFrame({"station": names[i], "other": names[order], "distance": distance[order]}))
+        return pd.concat(found)
+
+    return cells.groupBy("way", "cell").applyInPandas(nearest, "station string, other string, distance double")
+
+
+def _approximate_neighbours(features: DataFrame, n: int, total: int) -> DataFrame:
+    order = Window.partitionBy("station").orderBy("distance", "other")
+    found, seed = None, 0
+    while True:
+        more = _in_cells(features, n, total, seed).withColumn("new", F.lit(found is not None))
+        every = more if found is None else more.unionByName(found.withColumn("new", F.lit(False)).drop("rank"))
+        best = every.groupBy("station", "other").agg(F.min("distance").alias("distance"), F.min("new").alias("new"))
+        ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+        last = found
+        found = materialize(ranked)
+        if last is not None:
+            reach = last.groupBy("station").agg(F.max("distance").alias("reach"))
+            nearer = found.where("new").join(reach, "station").where(F.col("distance") < F.col("reach") * (1 - 1e-9)).count()
+            if nearer <= STILL_NEARER * n * total:
+                return found.select("station", "other", "distance", F.col("rank").cast("int"))
+        seed += 1000
 
 
 def nearest_neighbours(features: DataFrame, n: int, approximate: bool = False) -> DataFrame:
@@ -59,11 +109,11 @@ def nearest_neighbours(features: DataFrame, n: int, approximate: bool = False) -
     n = min(n, total - 1)
     if n < 1:
         return spark.createDataFrame([], "station string, other string, distance double, rank int")
-    pivots = [_pivot(features, 0)] + ([_pivot(features, 1)] if approximate else [])
-    keyed = features.select(
-        "station", "features", *[_euclid(F.col("features"), vector_literal(p)).alias(f"s{j}") for j, p in enumerate(pivots)]
-    )
-    keyed = materialize(keyed)
+    if approximate:
+        if features.select("station").distinct().count() < total:
+            raise ValueError("station names must be unique")
+        return _approximate_neighbours(materialize(features.select("station", "features")), n, total)
+    keyed = materialize(features.select("station", "features", _euclid(F.col("features"), vector_literal(_pivot(features))).alias("s0")))
     lo, hi = keyed.agg(F.min("s0").alias("lo"), F.max("s0").alias("hi")).first()
     # No two vectors are farther apart than twice the largest distance to the mean.
     spread, reach = hi - lo, 2.0 * hi * (1 + 1e-9) + 1e-12
@@ -75,23 +125,16 @@ def nearest_neighbours(features: DataFrame, n: int, approximate: bool = False) -
         if width <= 0 or width >= spread:
             # Neighbouring bands hold every vector by now: accept any distance.
             width = reach
-        cands = None
-        for j in range(len(pivots)):
-            band = F.floor(F.col(f"s{j}") / F.lit(width)).cast("long")
-            probe = pending.select("station", "features", band.alias("band"))
-            near = keyed.select(
-                F.col("station").alias("other"),
-                F.col("features").alias("of"),
-                F.explode(F.array(band - 1, band, band + 1)).alias("band"),
-            )
-            pairs = probe.join(near, "band").where(F.col("station") != F.col("other")).select(
-                "station", "other", _euclid(F.col("features"), F.col("of")).alias("distance")
-            )
-            cands = pairs if cands is None else cands.unionByName(pairs)
-        if len(pivots) > 1:
-            cands = cands.dropDuplicates(["station", "other"])
-        if not approximate:
-            cands = cands.where(F.col("distance") <= F.lit(width))
+        band = F.floor(F.col("s0") / F.lit(width)).cast("long")
+        probe = pending.select("station", "features", band.alias("band"))
+        near = keyed.select(
+            F.col("station").alias("other"),
+            F.col("features").alias("of"),
+            F.explode(F.array(band - 1, band, band + 1)).alias("band"),
+        )
+        cands = probe.join(near, "band").where(F.col("station") != F.col("other")).select(
+            "station", "other", _euclid(F.col("features"), F.col("of")).alias("distance")
+        ).where(F.col("distance") <= F.lit(width))
         ranked = cands.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
         ranked = ranked.withColumn("_got", F.count(F.lit(1)).over(Window.partitionBy("station")))
         # Each round is saved so the next one starts from flat lineage.

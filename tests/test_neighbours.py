@@ -82,3 +82,17 @@ def test_exact_percentile_of_equal_values(spark):
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     for q in (0.5, 0.777, 0.9, 0.999, 1.0):
         assert nb.exact_percentile(df, "v", q) == pytest.approx(float(np.percentile(vals, q * 100)))
+
+
+def test_approximate_neighbours_of_many_points(spark):
+    rng = np.random.default_rng(2)
+    pts = (rng.normal(size=(800, 5)) @ rng.normal(size=(5, 24)))[np.arange(10_000) % 800] + rng.normal(0, 0.3, (10_000, 24))
+    names = [f"s{i:05d}" for i in range(len(pts))]
+    got = {}
+    for r in nb.nearest_neighbours(vectors(spark, pts, names), 30, approximate=True).collect():
+        got.setdefault(r.station, set()).add(r.other)
+    hits = 0
+    for i in range(0, len(pts), 50):
+        order = np.argsort(((pts - pts[i]) ** 2).sum(axis=1))
+        hits += len(got[names[i]] & {names[j] for j in order[1:31]})
+    assert len(got) == len(pts) and hits >= 0.95 * 30 * 200, hits / 6000
