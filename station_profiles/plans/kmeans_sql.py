@@ -211,3 +211,45 @@ SELECT s.network, count(*) AS registered, count(rep.station) AS reporting, count
 FROM stations s LEFT JOIN rep USING (station) LEFT JOIN lab USING (station)
 GROUP BY s.network
 """
+
+
+LABEL_INCOMPLETE_SQL = fit_sql(seasonal_vectors_sql("mean"), seeds_sql("seasonal_preset"), 24) + f"""
+, slots AS (
+  SELECT station, m.measure * 12 + month AS slot, CASE WHEN m.measure = 0 THEN temperature ELSE humidity END AS x
+  FROM (SELECT station, month(ts) AS month, avg(temperature) AS temperature, avg(humidity) AS humidity FROM readings
+        WHERE temperature IS NOT NULL AND humidity IS NOT NULL GROUP BY ALL), (VALUES (0), (1)) m(measure)),
+  means AS (
+  SELECT station, g.i - 1 AS cid, avg(abs(x - fit.cents[g.i][slot])) AS distance
+  FROM slots, fit, range(1, len(fit.cents) + 1) g(i) WHERE isfinite(x) GROUP BY ALL)
+SELECT s.station, CAST(s.n AS INTEGER) AS slots, CAST(arg_min(m.cid, (m.distance, m.cid)) AS INTEGER) AS cluster_id, min(m.distance) AS distance
+FROM (SELECT station, count(*) FILTER (WHERE isfinite(x)) AS n FROM slots GROUP BY station) s LEFT JOIN means m USING (station)
+WHERE s.n < 24 GROUP BY s.station, s.n
+"""
+
+_SPLIT = "TIMESTAMP '2020-01-01 00:00:00'"
+CLIMATE_ZONE_SHIFTS_SQL = fit_sql(
+    seasonal_vectors_sql("mean", f"(SELECT * FROM readings WHERE ts < {_SPLIT})"), seeds_sql("seasonal_preset"), 24) + f"""
+, late AS ({seasonal_vectors_sql("mean", f"(SELECT * FROM readings WHERE ts >= {_SPLIT})")}),
+  early_labels AS ({labels_sql()}),
+  late_labels AS ({labels_sql().replace("FROM v,", "FROM late v,")})
+SELECT e.station, e.cluster_id AS early_cluster, l.cluster_id AS late_cluster, {_dist("l1", "v.f", "late.f")} AS shift
+FROM early_labels e JOIN late_labels l USING (station) JOIN v USING (station) JOIN late USING (station)
+"""
+
+
+_NAME_KEY = "lower(trim(nfc_normalize(station)))"
+_CORRECTED_SQL = f"""
+SELECT station, ts, unnest(arg_max(struct_pack(temperature, humidity), struct_pack(a := ingested_at, b := batch_id,
+         c := temperature IS NOT NULL, d := coalesce(temperature, 0), e := humidity IS NOT NULL, f := coalesce(humidity, 0))))
+FROM (SELECT coalesce(s.station, k.station) AS station, r.ts, r.temperature, r.humidity, r.ingested_at, r.batch_id
+      FROM (SELECT *, {_NAME_KEY} AS key FROM readings) r LEFT JOIN stations s ON s.station = r.station
+      LEFT JOIN (SELECT {_NAME_KEY} AS key, min(station) AS station FROM stations GROUP BY key HAVING count(*) = 1) k ON k.key = r.key)
+WHERE station IS NOT NULL GROUP BY station, ts
+"""
+STATION_CATALOGUE_SQL = fit_sql(seasonal_vectors_sql("mean", f"({_CORRECTED_SQL})"), seeds_sql("seasonal_preset"), 24) + f"""
+, lab AS ({labels_sql()}),
+  used AS (SELECT station, count(*) AS readings, count(DISTINCT month(ts)) AS months FROM ({_CORRECTED_SQL})
+           WHERE temperature IS NOT NULL AND humidity IS NOT NULL GROUP BY station)
+SELECT s.station, s.network, coalesce(used.readings, 0) AS readings, CAST(coalesce(used.months, 0) AS INTEGER) AS months, lab.cluster_id
+FROM stations s LEFT JOIN used USING (station) LEFT JOIN lab USING (station)
+"""

@@ -18,7 +18,7 @@ executors and splits with the input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from station_profiles.functions.calendar import ISO_MINUTE, parse_minute_time
@@ -35,15 +35,17 @@ def _measure(tok: Column) -> tuple[Column, Column, Column]:
     return missing, ok, value
 
 
-def parse_lines(lines: DataFrame, time_layout: str = ISO_MINUTE, line_col: str = "line") -> DataFrame:
+def parse_lines(lines: DataFrame, time_layout: str | tuple[str, ...] = ISO_MINUTE, line_col: str = "line") -> DataFrame:
     """All input columns plus ``station, ts, temperature, humidity`` and
-    ``reason`` (null for a well-formed line)."""
+    ``reason`` (null for a well-formed line).  With several layouts a time may
+    be written in any of them."""
+    layouts = (time_layout,) if isinstance(time_layout, str) else time_layout
     fields = F.split(F.col(line_col), ",", -1)
     n = F.size(fields)
     station = F.get(fields, 0)
     t_missing, t_ok, t_val = _measure(F.get(fields, 2))
     h_missing, h_ok, h_val = _measure(F.get(fields, 3))
-    ts = parse_minute_time(F.get(fields, 1), time_layout)
+    ts = F.coalesce(*[parse_minute_time(F.get(fields, 1), layout) for layout in layouts])
     both = ~t_missing & ~h_missing
     reason = (
         F.when(n < 4, F.lit("too_few_fields"))
@@ -74,6 +76,23 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*keep)
 
 
+def read_line_files(spark, path: str) -> DataFrame:
+    """Lines of all text files in a folder: ``batch_id, line_no, line, file``.
+
+    ``batch_id`` is a 64-bit code of the file's path and ``line_no`` counts from
+    1.  Large files are read in blocks by several tasks; the few block sizes are
+    added up to number the lines, so no file passes through one task."""
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"),
+    )
+    blocks = raw.groupBy("file", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return raw.join(blocks, ["file", "block"]).select(
+        F.xxhash64("file").alias("batch_id"), (F.col("at") - F.col("first") + F.col("before") + 1).alias("line_no"), "line", "file")
+
+
 def read_observation_text(spark, path: str, time_layout: str = ISO_MINUTE) -> DataFrame:
     """Scan a file or folder of headerless CSV observation files.
 

@@ -36,6 +36,11 @@ def reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reading_lines")
 
 
+def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the long-term archive's raw files, in the same columns."""
+    return read_table(spark, data_dir, "archive_lines")
+
+
 def profile_lines(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
     """Saved output lines of one layout: seasonal, annual, monthly or yearly."""
     layouts = ("seasonal", "annual", "monthly", "yearly")
