@@ -15,6 +15,7 @@ from station_profiles.llm import (
     page_text,
     phrase_index,
     secret_scan,
+    token_alignment,
     token_counts,
     token_records,
     toxicity,
@@ -101,3 +102,14 @@ def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_model.fit_language_model(documents.withColumn("trains", ~fold(1)), "trains")
     return language_model.score_texts(documents, model).select(
         "doc_id", fold(1).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in each
+    document, and how usual its links are in the whole corpus."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_tokens(
+        read(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

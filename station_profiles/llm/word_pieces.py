@@ -18,7 +18,7 @@ KEPT_WORDS = 600_000
 LAST_LATIN = "ɏ"
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable stand-in of each byte in a byte-level vocabulary: itself
     if it prints, else the next free code point from 256 on."""
     prints = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -40,7 +40,7 @@ class WordPieces(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.merges = self.tokenizer.model
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         if self.ids("ab Cd\n") != self.ids("ab") + self.ids("Cd") or self.ids(" "):
             raise ValueError(f"{path} keeps white space in its tokens; its texts can't be looked up by word")
         # The shorter way for plain words holds only if it gives what the tokenizer gives.
