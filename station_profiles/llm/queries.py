@@ -19,6 +19,7 @@ from station_profiles.llm import (
     token_counts,
     token_records,
     toxicity,
+    url_filter,
 )
 from station_profiles.llm.tables import read
 from station_profiles.session import new_work_dir
@@ -113,3 +114,19 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     return token_alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+#: Sites and parts of sites that are judged by hand.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address lets it into the corpus, and by which rule."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
+    return url_filter.judge_urls(pages, url_filter.fit_url_model(pages), URL_RULES)
