@@ -24,6 +24,7 @@ from station_profiles.llm.word_pieces import LAST_LATIN, byte_letters
 
 #: How a byte-level vocabulary splits texts into words before it merges bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+NOTHING = (0, 0, [], [])
 SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<struct<pair:long,times:int>>"
 
 
@@ -65,28 +66,36 @@ class PieceTokens:
         return self.model.encode(text, num_threads=1)
 
 
-@lru_cache(maxsize=2)
-def _tokenizers(path_a: str, path_b: str):
-    a, b = ByteLevelTokens(path_a), PieceTokens(path_b)
-    return [(t.ids, t.bytes, list(map(len, t.bytes)), list(map(str, range(len(t.bytes))))) for t in (a, b)]
-
-
-def _align(text: str, a, b) -> tuple[int, int, list[str], list[int]]:
-    """Numbers of tokens, the groups as text and the pair of last tokens of each."""
-    whole = b" " + text.encode()
-    ids_a, ids_b = a[0](text), b[0](text)
-    if b"".join(map(a[1].__getitem__, ids_a)) != whole or b"".join(map(b[1].__getitem__, ids_b)) != whole:
-        return 0, 0, [], []
-    at_a = dict(zip(accumulate(map(a[2].__getitem__, ids_a)), count(1)))
-    at_b = dict(zip(accumulate(map(b[2].__getitem__, ids_b)), count(1)))
-    names_a, names_b = list(map(a[3].__getitem__, ids_a)), list(map(b[3].__getitem__, ids_b))
+@lru_cache(maxsize=1)
+def _sides(byte_level: str, pieces: str):
+    """How either side encodes a text, and the bytes and printed id of each token."""
+    return [(t.ids, t.bytes, list(map(str, range(len(t.bytes))))) for t in (ByteLevelTokens(byte_level), PieceTokens(pieces))]
+
+
+def _align(text: str | None, sides) -> tuple[int, int, list[str], list[int]]:
+    """Numbers of tokens, the groups as text, and the link of each group."""
+    if not text:
+        return NOTHING
+    whole, ids, names, ends = b" " + text.encode(), [], [], []
+    for encode, token_bytes, token_names in sides:
+        found = encode(text)
+        parts = [token_bytes[i] for i in found]
+        if b"".join(parts) != whole:
+            return NOTHING
+        ids.append(found)
+        names.append([token_names[i] for i in found])
+        ends.append(dict(zip(accumulate(map(len, parts)), count(1))))
+    (a, b), (names_a, names_b), (at_a, at_b) = ids, names, ends
     groups, links, i, j = [], [], 0, 0
     for end in sorted(at_a.keys() & at_b.keys()):
         to_a, to_b = at_a[end], at_b[end]
-        groups.append(",".join(names_a[i:to_a]) + "|" + ",".join(names_b[j:to_b]))
-        links.append(ids_a[to_a - 1] << 32 | ids_b[to_b - 1])
+        if to_a - i == 1 == to_b - j:
+            groups.append(f"{names_a[i]}|{names_b[j]}")
+        else:
+            groups.append(f"{','.join(names_a[i:to_a])}|{','.join(names_b[j:to_b])}")
+        links.append(a[to_a - 1] << 32 | b[to_b - 1])
         i, j = to_a, to_b
-    return len(ids_a), len(ids_b), groups, links
+    return len(a), len(b), groups, links
 
 
 def align_tokens(documents: DataFrame, byte_level: str, pieces: str) -> DataFrame:
@@ -101,18 +110,18 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: str) -> DataFram
     tokens: zeros, no groups and no links.  Repeated rows and missing ids give a
     row each; other columns are ignored."""
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = _tokenizers(byte_level, pieces)
+        sides = _sides(byte_level, pieces)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):  # groups take several times the text's memory
                 part = batch.slice(start, 500)
-                rows = [_align(t, a, b) if t else (0, 0, [], []) for t in part.column(1).to_pylist()]
+                rows = [_align(text, sides) for text in part.column(1).to_pylist()]
                 found = [np.unique(np.array(r[3], np.int64), return_counts=True) for r in rows]
                 pairs, times = (np.concatenate([f[k] for f in found]) for k in (0, 1))
                 ends = np.concatenate([[0], np.cumsum([len(f[0]) for f in found])])
                 links = pa.StructArray.from_arrays([pa.array(pairs), pa.array(times.astype(np.int32))], ["pair", "times"])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *[pa.array([r[k] for r in rows], pa.int64()) for k in (0, 1)],
-                     pa.array([len(r[2]) for r in rows], pa.int64()), pa.array([";".join(r[2]) for r in rows]),
+                     pa.array([len(r[2]) for r in rows], pa.int64()), pa.array([";".join(r[2]) for r in rows], pa.string()),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), links)],
                     names=["doc_id", "n_a", "n_b", "n_groups", "groups", "links"])
 
