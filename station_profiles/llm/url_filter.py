@@ -38,11 +38,14 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), part(2)
 
 
-def word_frequencies(pages: DataFrame, most: int = 100_000) -> dict[str, int]:
-    """Counts of the ``most`` common words in the pages' markup-free text."""
+def word_frequencies(pages: DataFrame, least: float = 1e-6) -> dict[str, int]:
+    """Counts of the words that make up ``least`` of the pages' markup-free text or
+    more, which a million words can do at most."""
     text = F.lower(F.regexp_replace(F.coalesce(F.col("html"), F.lit("")), MARKUP, " "))
     words = pages.select(F.explode(F.split(text, r"[^\p{L}]+")).alias("word")).where(F.length("word").between(1, LONGEST))
-    return {r.word: r["count"] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).collect()}
+    counts = saved(words.groupBy("word").count(), "page-words")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return {r.word: r["count"] for r in counts.where(F.col("count") >= total * least).collect()}
 
 
 def word_splitter(frequencies: Mapping[str, int]) -> Callable[[str], tuple[str, ...]]:
@@ -89,12 +92,13 @@ def _splitter(table_id: int, model) -> Callable[[str], tuple[str, ...]]:
     return word_splitter(model.value)
 
 
-def fit_url_model(pages: DataFrame, most: int = 200_000, smoothing: float = 0.1) -> UrlModel:
+def fit_url_model(pages: DataFrame, least: float = 1e-6, smoothing: float = 0.1) -> UrlModel:
     """Learn from ``url`` and ``html`` of all pages which words speak against a site.
 
     Hosts whose name holds one of the ``UNWANTED`` words are examples of the one
     class, all other hosts of the other.  A word counts once per host, however many
-    pages a host has.  The model holds the ``most`` common words."""
+    pages a host has.  The model holds the words that make up ``least`` of all
+    these counts or more; rarer ones say nothing."""
     frequencies = word_frequencies(pages)
     table = pages.sparkSession.sparkContext.broadcast(frequencies)
     table_id = table._jbroadcast.id()
@@ -120,8 +124,8 @@ def fit_url_model(pages: DataFrame, most: int = 200_000, smoothing: float = 0.1)
     if not hosts or not hosts.bad:
         return UrlModel(frequencies, {}, -math.inf)
     share = lambda n, total: math.log((n + smoothing) / (total + smoothing * sums[2]))
-    top = counts.where("word <> ''").orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(most).collect()
-    return UrlModel(frequencies, {r.word: share(r.bad, sums[0]) - share(r.good, sums[1]) for r in top},
+    common = counts.where((F.col("word") != "") & (F.col("bad") + F.col("good") >= (sums[0] + sums[1]) * least)).collect()
+    return UrlModel(frequencies, {r.word: share(r.bad, sums[0]) - share(r.good, sums[1]) for r in common},
                     math.log(hosts.bad / max(hosts.good, 1)))
 
 
