@@ -1,15 +1,11 @@
 """Nearest neighbours, Local Outlier Factor and an exact distributed percentile.
 
-Neighbours are found by a band join instead of comparing every pair.  Each
-vector gets a one-dimensional key, its Euclidean distance ``s`` to a pivot
-(the mean vector); by the triangle inequality ``|s(p) - s(o)| <= d(p, o)``.
-With bands of width ``w`` on ``s``, every vector within distance ``w`` of p
-lies in p's band or a neighbouring one, so joining on the band key finds all
-of them.  A vector whose n-th nearest candidate lies within ``w`` has its
-exact n nearest neighbours; the others go round again with ``w`` doubled,
-only they as the probing side.  The width starts where an average band
-holds a few times n vectors, so the join emits about that many pairs per
-vector instead of all pairs.
+Neighbours are found without comparing all pairs.  Some vectors, drawn at random,
+serve as pivots, and every vector belongs to the cell of its nearest pivot.  The
+nearest vectors of its own cell already bound how far away the true neighbours can
+be.  By the triangle inequality no vector of a cell is nearer than the distance to
+its pivot leaves open, given the cell's smallest and largest radius, so that only
+cells within the bound are searched.  Equal vectors are searched for once.
 
 ``approximate=True`` bounds the work on very many stations at the price of
 occasionally missing a true neighbour.  Random projections halve the vectors
@@ -34,26 +30,17 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from station_profiles.functions.vectors import vector_literal
+from station_profiles.functions.vectors import check_metric, distances, vector_literal
 from station_profiles.session import materialize
 
 LRD_EPSILON = 1e-10
+#: Pivots of the exact search at most, and how many of the nearest cells are searched first.
+MOST_PIVOTS, FIRST_CELLS = 1000, 4
 #: Ways to halve the vectors that are tried at a time, and the share of nearer
 #: vectors among all neighbours at which a further time is the last.
 WAYS, STILL_NEARER = 8, 0.01
 
 
-def _euclid(a, b):
-    diffs = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x))
-
-
-def _pivot(features: DataFrame) -> list[float]:
-    width = features.select(F.size("features").alias("w")).first().w
-    row = features.agg(*[F.avg(F.col("features").getItem(i)).alias(f"c{i}") for i in range(width)]).first()
-    return [float(row[f"c{i}"]) for i in range(width)]
-
-
 def _in_cells(features: DataFrame, n: int, total: int, seed: int) -> DataFrame:
     """``station, other, distance``: the n nearest in each cell a vector is in."""
     width = features.select(F.size("features").alias("w")).first().w
@@ -101,58 +88,123 @@ def _approximate_neighbours(features: DataFrame, n: int, total: int) -> DataFram
         seed += 1000
 
 
-def nearest_neighbours(features: DataFrame, n: int, approximate: bool = False) -> DataFrame:
-    """``station, other, distance, rank`` (rank 1..n): each station's n
-    nearest other stations by Euclidean distance, ties broken by station."""
-    spark = features.sparkSession
+def _draw_pivots(features: DataFrame, n: int, total: int) -> DataFrame:
+    """``pivot, features`` of vectors drawn by a seeded hash, one for each few times n
+    up to ``MOST_PIVOTS``.  Dense regions have more of them and so smaller cells."""
+    count = max(1, min(total // (2 * (n + 1)), MOST_PIVOTS))
+    rows = features.orderBy(F.xxhash64(F.lit(1), "station"), "station").limit(count).select("features").collect()
+    return features.sparkSession.createDataFrame([(i, r.features) for i, r in enumerate(rows)], "pivot int, features array<double>")
+
+
+def cells_to_search(features: DataFrame, n: int, metric: str, total: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """What to compare, as tables: every vector's cell (``cell, other, of``);
+    the cells of its nearest pivots, which are searched first, and the n nearest
+    found there; and the further cells that may hold nearer ones."""
+    pivots = _draw_pivots(features, n, total)
+    centres = [r.features for r in pivots.orderBy("pivot").collect()]
+    gaps = distances("features", centres, metric)
+    to_pivots = F.transform(gaps, F.sqrt) if metric == "l2" else gaps
+    by_distance = F.array_sort(F.transform("to_pivots", lambda d, i: F.struct(d.alias("d"), i.alias("i"))))
+    placed = materialize(features.withColumn("to_pivots", to_pivots).withColumn("near", F.slice(by_distance, 1, FIRST_CELLS)).select(
+        "station", "features", F.col("near")[0]["d"].alias("radius"), F.col("near")[0]["i"].alias("own"), F.col("near")["i"].alias("first")))
+    members = placed.select(F.col("own").alias("cell"), F.col("station").alias("other"), F.col("features").alias("of"))
+    first = placed.select("station", "features", F.lit(float("inf")).alias("bound"), F.explode("first").alias("cell"))
+    near = materialize(_ranked(nearest_in_cells(first, members, n, metric), n))
+
+    bounds = near.groupBy("station").agg(F.max("distance").alias("bound"), F.count(F.lit(1)).alias("found"))
+    reach = F.when(F.col("found") >= n, F.col("bound") * (1 + 1e-9) + 1e-12).otherwise(float("inf"))
+    radii = {r.own: (r.least, r.most) for r in placed.groupBy("own").agg(F.min("radius").alias("least"), F.max("radius").alias("most")).collect()}
+    least, most = (vector_literal([radii.get(c, (0.0, -1.0))[k] for c in range(len(centres))]) for k in (0, 1))
+    sides = F.arrays_zip(to_pivots.alias("d"), least.alias("least"), most.alias("most"), F.col("between").alias("between"))
+    d, radius = (lambda x: x["d"]), F.col("radius")
+    # A cell's vectors are nearer to its pivot than to the own one: half of what the
+    # own pivot is nearer by lies between, or more by the plane between the two.
+    beyond = (lambda x: (d(x) * d(x) - radius * radius) / (2 * x["between"] + 1e-300)) if metric == "l2" else (lambda x: (d(x) - radius) / 2)
+    nearest = F.transform(sides, lambda x: F.when(x["most"] >= 0, F.greatest(d(x) - x["most"], x["least"] - d(x), beyond(x))))
+    further = (placed.join(bounds, "station", "left").join(pivots.select(F.col("pivot").alias("own"), to_pivots.alias("between")), "own")
+               .select("station", "features", "first", reach.alias("bound"), F.posexplode(nearest).alias("cell", "nearest"))
+               .where((F.col("nearest") <= F.col("bound")) & ~F.array_contains("first", F.col("cell"))))
+    return members, first, near, further.select("station", "features", "bound", "cell")
+
+
+def nearest_in_cells(searches: DataFrame, members: DataFrame, n: int, metric: str, at_once: int = 50_000) -> DataFrame:
+    """``station, other, distance``: the n nearest within ``bound`` in each cell that a
+    vector searches.  A cell that very many search is dealt to several tasks."""
+    parts = searches.select("station").distinct().count() // at_once + 1
+    searches = searches.withColumn("part", F.pmod(F.xxhash64("station"), F.lit(parts)))
+    members = members.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+
+    def compare(searching: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.sort_values("other")
+        names, found = cell["other"].to_numpy(object), []
+        of = np.stack(cell["of"].to_numpy()) if len(cell) else np.empty((0, 0))
+        for start in range(0, len(searching) if len(cell) else 0, 1000):
+            some = searching.iloc[start : start + 1000]
+            points, stations = np.stack(some["features"].to_numpy()), some["station"].to_numpy(object)
+            distance = np.zeros((len(some), len(of)))
+            for k in range(of.shape[1]):
+                gap = points[:, k, None] - of[:, k]
+                distance += np.abs(gap) if metric == "l1" else gap * gap
+            if metric == "l2":
+                np.sqrt(distance, out=distance)
+            distance[(distance > some["bound"].to_numpy()[:, None]) | (stations[:, None] == names)] = np.inf
+            order = np.argsort(distance, axis=1, kind="stable")[:, :n]
+            rows, columns = np.nonzero(np.isfinite(np.take_along_axis(distance, order, 1)))
+            others = order[rows, columns]
+            found.append((stations[rows], names[others], distance[rows, others]))
+        columns = [np.concatenate(c) for c in zip(*found)] or [np.empty(0, object), np.empty(0, object), np.empty(0)]
+        return pd.DataFrame({c: pd.Series(v, dtype=v.dtype) for c, v in zip(("station", "other", "distance"), columns)})
+
+    return searches.groupBy("cell", "part").cogroup(members.groupBy("cell", "part")).applyInPandas(
+        compare, "station string, other string, distance double")
+
+
+def _ranked(pairs: DataFrame, n: int) -> DataFrame:
+    order = Window.partitionBy("station").orderBy("distance", "other")
+    return pairs.select("station", "other", "distance").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+
+
+def _exact_neighbours(features: DataFrame, n: int, total: int, metric: str) -> DataFrame:
+    members, _, near, further = cells_to_search(features, n, metric, total)
+    return _ranked(near.drop("rank").unionByName(nearest_in_cells(further, members, n, metric)), n)
+
+
+def _neighbours_with_twins(features: DataFrame, n: int, metric: str) -> DataFrame:
+    """Neighbours where vectors repeat: those of each distinct vector, then the
+    first names that have it."""
+    by_name = Window.partitionBy("features").orderBy("station")
+    first = materialize(features.withColumn("place", F.row_number().over(by_name)).where(F.col("place") <= n + 1))
+    distinct = materialize(first.where("place = 1").select("station", "features"))
+    total = distinct.count()
+    own = distinct.select("station", F.col("station").alias("other"), F.lit(0.0).alias("distance"))
+    if total > 1:
+        own = own.unionByName(_exact_neighbours(distinct, min(n, total - 1), total, metric).drop("rank"))
+    names = first.join(distinct.select("features", F.col("station").alias("twin")), "features").select("twin", F.col("station").alias("name"))
+    around = _ranked(own.join(names, own.other == names.twin).select("station", F.col("name").alias("other"), "distance"), n + 1)
+    member = features.join(distinct.select("features", F.col("station").alias("twin")), "features").select(F.col("station").alias("name"), "twin")
+    pairs = member.join(around, member.twin == around.station).where("name <> other")
+    return _ranked(pairs.select(F.col("name").alias("station"), "other", "distance"), n)
+
+
+def nearest_neighbours(features: DataFrame, n: int, approximate: bool = False, metric: str = "l2") -> DataFrame:
+    """``station, other, distance, rank`` (rank 1..n): each station's n nearest
+    other stations, ties broken by station, by Euclidean or Manhattan (``l1``)
+    distance.  The approximate search knows Euclidean distance only."""
+    check_metric(metric)
+    features = materialize(features.select("station", "features"))
     total = features.count()
     n = min(n, total - 1)
     if n < 1:
-        return spark.createDataFrame([], "station string, other string, distance double, rank int")
+        return features.sparkSession.createDataFrame([], "station string, other string, distance double, rank int")
+    names, vectors = features.agg(F.countDistinct("station"), F.countDistinct("features")).first()
+    if names < total:
+        raise ValueError("station names must be unique")
     if approximate:
-        if features.select("station").distinct().count() < total:
-            raise ValueError("station names must be unique")
-        return _approximate_neighbours(materialize(features.select("station", "features")), n, total)
-    keyed = materialize(features.select("station", "features", _euclid(F.col("features"), vector_literal(_pivot(features))).alias("s0")))
-    lo, hi = keyed.agg(F.min("s0").alias("lo"), F.max("s0").alias("hi")).first()
-    # No two vectors are farther apart than twice the largest distance to the mean.
-    spread, reach = hi - lo, 2.0 * hi * (1 + 1e-9) + 1e-12
-    width = spread * 3.0 * (n + 1) / total
-    pending = keyed
-    found = []
-    order = Window.partitionBy("station").orderBy("distance", "other")
-    while True:
-        if width <= 0 or width >= spread:
-            # Neighbouring bands hold every vector by now: accept any distance.
-            width = reach
-        band = F.floor(F.col("s0") / F.lit(width)).cast("long")
-        probe = pending.select("station", "features", band.alias("band"))
-        near = keyed.select(
-            F.col("station").alias("other"),
-            F.col("features").alias("of"),
-            F.explode(F.array(band - 1, band, band + 1)).alias("band"),
-        )
-        cands = probe.join(near, "band").where(F.col("station") != F.col("other")).select(
-            "station", "other", _euclid(F.col("features"), F.col("of")).alias("distance")
-        ).where(F.col("distance") <= F.lit(width))
-        ranked = cands.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
-        ranked = ranked.withColumn("_got", F.count(F.lit(1)).over(Window.partitionBy("station")))
-        # Each round is saved so the next one starts from flat lineage.
-        done = materialize(ranked.where(F.col("_got") == n).drop("_got"))
-        found.append(done)
-        resolved = done.select("station").distinct()
-        pending = materialize(pending.join(resolved, "station", "left_anti"))
-        if pending.limit(1).count() == 0:
-            break
-        if width >= reach:
-            # Every pair was compared; only a repeated station name leaves a
-            # vector with fewer than n others.
-            raise ValueError("station names must be unique")
-        width *= 2
-    out = found[0]
-    for d in found[1:]:
-        out = out.unionByName(d)
-    return out.select("station", "other", "distance", F.col("rank").cast("int"))
+        if metric != "l2":
+            raise ValueError("the approximate search uses Euclidean distance")
+        return _approximate_neighbours(features, n, total)
+    found = _exact_neighbours(features, n, total, metric) if vectors == total else _neighbours_with_twins(features, n, metric)
+    return materialize(found.select("station", "other", "distance", F.col("rank").cast("int")))
 
 
 def local_outlier_factor(features: DataFrame, n_neighbors: int = 30, approximate: bool = False) -> DataFrame:

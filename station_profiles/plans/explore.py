@@ -146,8 +146,17 @@ def outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_local_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Local Outlier Factor from approximate neighbours (two pivots, first n
-    candidates accepted), for very many stations: ``station, lof, anomaly``."""
+    """Local Outlier Factor from approximate neighbours, which share cells of random
+    projections, for very many stations: ``station, lof, anomaly``."""
     from station_profiles.operators import neighbours
 
     return neighbours.outlier_labels(_cached(seasonal_vectors(spark, data_dir)), 30, 0.05, approximate=True)
+
+
+def similar_stations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n stations whose seasonal mean profile is nearest to each station's own
+    by Manhattan distance: ``station, rank, similar_station, distance``."""
+    from station_profiles.operators import neighbours
+
+    found = neighbours.nearest_neighbours(seasonal_vectors(spark, data_dir), n, metric="l1")
+    return found.select("station", "rank", F.col("other").alias("similar_station"), "distance")

@@ -253,3 +253,10 @@ STATION_CATALOGUE_SQL = fit_sql(seasonal_vectors_sql("mean", f"({_CORRECTED_SQL}
 SELECT s.station, s.network, coalesce(used.readings, 0) AS readings, CAST(coalesce(used.months, 0) AS INTEGER) AS months, lab.cluster_id
 FROM stations s LEFT JOIN used USING (station) LEFT JOIN lab USING (station)
 """
+
+SIMILAR_STATIONS_SQL = f"""
+WITH v AS ({seasonal_vectors_sql("mean")}),
+     d AS (SELECT a.station, b.station AS similar_station, {_dist("l1", "a.f", "b.f")} AS distance FROM v a, v b WHERE a.station <> b.station)
+SELECT station, CAST(row_number() OVER (PARTITION BY station ORDER BY distance, similar_station) AS INTEGER) AS rank, similar_station, distance
+FROM d QUALIFY rank <= 10
+"""

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from station_profiles.operators import neighbours as nb
 
@@ -84,10 +85,49 @@ def test_exact_percentile_of_equal_values(spark):
         assert nb.exact_percentile(df, "v", q) == pytest.approx(float(np.percentile(vals, q * 100)))
 
 
-def test_approximate_neighbours_of_many_points(spark):
+def clustered_points():
     rng = np.random.default_rng(2)
     pts = (rng.normal(size=(800, 5)) @ rng.normal(size=(5, 24)))[np.arange(10_000) % 800] + rng.normal(0, 0.3, (10_000, 24))
-    names = [f"s{i:05d}" for i in range(len(pts))]
+    return pts, [f"s{i:05d}" for i in range(len(pts))]
+
+
+@pytest.mark.parametrize("metric", ["l1", "l2"])
+def test_exact_neighbours_of_many_points(spark, metric):
+    pts, names = clustered_points()
+    got = {}
+    for r in nb.nearest_neighbours(vectors(spark, pts, names), 30, metric=metric).collect():
+        got.setdefault(r.station, []).append((r.rank, r.other))
+    for i in range(0, len(pts), 50):
+        gaps = np.abs(pts - pts[i])
+        order = np.argsort(gaps.sum(axis=1) if metric == "l1" else (gaps**2).sum(axis=1))
+        assert sorted(got[names[i]]) == [(k, names[order[k]]) for k in range(1, 31)]
+
+
+def test_far_cells_are_not_compared(spark):
+    pts, names = clustered_points()
+    members, first, _, further = nb.cells_to_search(nb.materialize(vectors(spark, pts, names)), 30, "l2", len(pts))
+    sizes = members.groupBy("cell").count()
+    pairs = first.select("cell").unionByName(further.select("cell")).join(sizes, "cell").agg(F.sum("count")).first()[0]
+    assert pairs < 0.25 * len(pts) ** 2, pairs
+
+
+def test_very_common_vectors_are_searched_once(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    pts = np.concatenate([np.ones((400, 3)), rng.normal(0, 1, (200, 3)), np.ones((200, 3)) * 1.01])
+    names = [f"s{i:03d}" for i in rng.permutation(len(pts))]
+    searched = []
+    search = nb._exact_neighbours
+    monkeypatch.setattr(nb, "_exact_neighbours", lambda df, *rest: searched.append(df.count()) or search(df, *rest))
+    got = {(r.station, r.rank): r.other for r in nb.nearest_neighbours(vectors(spark, pts, names), 5).collect()}
+    assert searched == [202]
+    for i, name in enumerate(names):
+        distance = np.sqrt(((pts - pts[i]) ** 2).sum(axis=1))
+        order = sorted((j for j in range(len(pts)) if j != i), key=lambda j: (distance[j], names[j]))
+        assert [got[name, k] for k in range(1, 6)] == [names[j] for j in order[:5]]
+
+
+def test_approximate_neighbours_of_many_points(spark):
+    pts, names = clustered_points()
     got = {}
     for r in nb.nearest_neighbours(vectors(spark, pts, names), 30, approximate=True).collect():
         got.setdefault(r.station, set()).add(r.other)
