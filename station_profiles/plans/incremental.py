@@ -99,9 +99,9 @@ def merge_readings_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _catch_up_profiles(sums_store: LoadStore, prof_store: LoadStore) -> None:
-    """Rewrite the profiles of stations whose monthly sums changed in loads
+    """Add new profiles of the stations whose monthly sums changed in loads
     the profile table does not reflect yet (also after a stop between the
-    two commits)."""
+    two commits).  Profiles of other stations are not written again."""
     lag = sums_store.applied_batches().join(prof_store.applied_batches(), "batch_id", "left_anti").persist()
     if lag.limit(1).count() == 0:
         lag.unpersist()
@@ -110,16 +110,18 @@ def _catch_up_profiles(sums_store: LoadStore, prof_store: LoadStore) -> None:
     sums_all = sums_store.read()
     touched = sums_all.join(lag_loads, "load").select("station").distinct()
     sums = merge.combine_sums(sums_all.drop("load").join(touched, "station"))
-    fresh = stats.seasonal_profiles(stats.monthly_means_from_sums(sums))
-    old = prof_store.read()
-    current = fresh if old is None else old.drop("load").join(touched, "station", "left_anti").unionByName(fresh)
-    prof_store.compact(current, lag)
+    prof_store.append(stats.seasonal_profiles(stats.monthly_means_from_sums(sums)), lag)
     lag.unpersist()
 
 
+def latest_profiles(saved: DataFrame) -> DataFrame:
+    """Each station's profile from the latest load that has one."""
+    return saved.groupBy("station").agg(F.max_by(F.struct("temperature", "humidity"), F.col("load").cast("string")).alias("p")).select("station", "p.*")
+
+
 def refresh_profiles(spark: SparkSession, readings: DataFrame, store_path: str, chunks: int = 4) -> DataFrame:
     """Apply new reading batches, in batch_id order, to running monthly sums
-    and rewrite the seasonal mean profiles of the stations they touch.
+    and write new seasonal mean profiles of the stations they touch.
     Returns the current profiles."""
     sums_store = LoadStore(spark, f"{store_path}/monthly_sums")
     prof_store = LoadStore(spark, f"{store_path}/profiles")
@@ -133,7 +135,7 @@ def refresh_profiles(spark: SparkSession, readings: DataFrame, store_path: str,
     current = prof_store.read()
     if current is None:
         return spark.createDataFrame([], "station string, temperature array<double>, humidity array<double>")
-    return current.drop("load")
+    return latest_profiles(current)
 
 
 def incremental_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

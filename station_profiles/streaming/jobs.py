@@ -82,7 +82,9 @@ def stream_latest_readings(readings: DataFrame, store_path: str, checkpoint: str
     """Merge each micro-batch of deliveries into a store keeping the latest
     version per station and time.  A delivery batch may arrive spread over
     several micro-batches, so the store records the stream's epochs: one it
-    already committed is skipped when retried.  Several streams can feed a store."""
+    already committed is skipped when retried.  Several streams can feed a store.
+    Once all that has arrived is in, the merged versions are saved in place of
+    the micro-batches."""
 
     def merge_batch(df: DataFrame, epoch: int) -> None:
         store = LoadStore(df.sparkSession, store_path)
@@ -91,6 +93,9 @@ def stream_latest_readings(readings: DataFrame, store_path: str, checkpoint: str
             store.append(merge.latest_versions(df), [epoch], kind=epoch_kind(stream))
 
     _run(readings.writeStream.foreachBatch(merge_batch), checkpoint)
+    store = LoadStore(readings.sparkSession, store_path)
+    if len(store.active_loads()) > 1:
+        store.compact(merge.latest_versions(store.read().drop("load")))
 
 
 def merged_store(spark: SparkSession, store_path: str) -> DataFrame:

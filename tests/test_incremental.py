@@ -86,3 +86,14 @@ def test_streaming_merge_equals_batch(spark, sf001, scratch):
     got = jobs.merged_store(spark, f"{scratch}/store")
     want = merge.latest_versions(tables.readings(spark, sf001))
     assert spark_rows(got) == spark_rows(want.select(*got.columns))
+
+
+def test_refresh_writes_only_changed_stations(spark, scratch):
+    at = dt.datetime(2020, 3, 1)
+    rows = [(station, at, 1.0 * batch, 50.0, batch) for station, batch in (("A", 1), ("B", 1), ("A", 2))]
+    readings = spark.createDataFrame(rows, "station string, ts timestamp_ntz, temperature double, humidity double, batch_id bigint")
+    incremental.refresh_profiles(spark, readings.where("batch_id = 1"), scratch)
+    got = {r.station: r.temperature[2] for r in incremental.refresh_profiles(spark, readings, scratch).collect()}
+    assert got == {"A": 1.5, "B": 1.0}
+    saved = LoadStore(spark, f"{scratch}/profiles").read()
+    assert sorted(r["count"] for r in saved.groupBy("load").count().collect()) == [1, 2]

@@ -23,6 +23,7 @@ def test_two_streams_into_one_store_keep_every_key(spark, scratch):
         landing = f"{scratch}/{name}"
         _readings(spark, name, batch).write.parquet(landing)
         jobs.stream_latest_readings(jobs.read_landing(spark, landing, READING), f"{scratch}/store", f"{scratch}/checkpoint-{name}")
+    assert len(LoadStore(spark, f"{scratch}/store").active_loads()) == 1  # saved as one table
     merged = jobs.merged_store(spark, f"{scratch}/store")
     assert {(r.station, r["count"]) for r in merged.groupBy("station").count().collect()} == {("north", 5), ("south", 5)}
 
