@@ -260,3 +260,15 @@ WITH v AS ({seasonal_vectors_sql("mean")}),
 SELECT station, CAST(row_number() OVER (PARTITION BY station ORDER BY distance, similar_station) AS INTEGER) AS rank, similar_station, distance
 FROM d QUALIFY rank <= 10
 """
+
+CLIMATE_TRENDS_SQL = fit_sql(seasonal_vectors_sql("mean"), seeds_sql("seasonal_preset"), 24) + f"""
+, lab AS ({labels_sql()}),
+  complete AS (SELECT station, year(ts) AS y, month(ts) AS m, temperature AS t, humidity AS h FROM readings
+               WHERE temperature IS NOT NULL AND humidity IS NOT NULL),
+  normals AS (SELECT station, m, avg(t) AS t, avg(h) AS h FROM complete GROUP BY station, m),
+  levels AS (SELECT cluster_id, avg(t) AS t, avg(h) AS h FROM normals JOIN lab USING (station) GROUP BY cluster_id),
+  months AS (SELECT station, y, m, avg(t) AS t, avg(h) AS h FROM complete GROUP BY station, y, m),
+  years AS (SELECT station, y, avg(a.t - n.t) AS t, avg(a.h - n.h) AS h FROM months a JOIN normals n USING (station, m) GROUP BY station, y)
+SELECT cluster_id, CAST(y AS INTEGER) AS year, count(*) AS stations, any_value(l.t) + avg(years.t) AS temperature, any_value(l.h) + avg(years.h) AS humidity
+FROM years JOIN lab USING (station) JOIN levels l USING (cluster_id) GROUP BY cluster_id, y
+"""

@@ -112,3 +112,28 @@ def station_climate_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station registry with readings used, months covered and cluster."""
     return publish_catalogue(tables.readings(spark, data_dir), tables.stations(spark, data_dir),
                              preset(spark, data_dir, "seasonal_preset"), new_work_dir(spark, "catalogue"))
+
+
+def climate_trends(obs: DataFrame, start: list[list[float]], out_dir: str) -> DataFrame:
+    """``cluster_id, year, stations, temperature, humidity`` of each cluster of the
+    seasonal mean fit.
+
+    A station's year counts by how far its months depart from the station's own
+    normals, so stations and months that come and go don't shift a cluster's
+    level.  The readings are aggregated once, by station, year and month."""
+    sums = [F.sum(m).alias(m) for m in MEASURES]
+    with_period(drop_missing(obs), "both").groupBy("station", "year", "month").agg(*sums, F.count(F.lit(1)).alias("n")).write.parquet(f"{out_dir}/sums")
+    yearly = obs.sparkSession.read.parquet(f"{out_dir}/sums")
+    normals = materialize(yearly.groupBy("station", "month").agg(*[(F.sum(m) / F.sum("n")).alias(m) for m in MEASURES]))
+    vectors = materialize(feat.to_features(stats.seasonal_profiles(normals)))
+    clusters = materialize(km.assign_clusters(vectors, km.fit_kmeans(vectors, start, history_dir=f"{out_dir}/centroids").centroids).select("station", "cluster_id"))
+    levels = normals.join(clusters, "station").groupBy("cluster_id").agg(*[F.avg(m).alias(f"normal_{m}") for m in MEASURES])
+    departures = (yearly.join(normals.select("station", "month", *[F.col(m).alias(f"normal_{m}") for m in MEASURES]), ["station", "month"])
+                  .groupBy("station", "year").agg(*[F.avg(F.col(m) / F.col("n") - F.col(f"normal_{m}")).alias(m) for m in MEASURES]))
+    years = departures.join(clusters, "station").groupBy("cluster_id", "year").agg(F.count(F.lit(1)).alias("stations"), *[F.avg(m).alias(m) for m in MEASURES])
+    return years.join(levels, "cluster_id").select("cluster_id", "year", "stations", *[(F.col(m) + F.col(f"normal_{m}")).alias(m) for m in MEASURES])
+
+
+def cluster_climate_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each climate cluster's temperature and humidity develop over the years."""
+    return climate_trends(tables.observations(spark, data_dir), preset(spark, data_dir, "seasonal_preset"), new_work_dir(spark, "trends"))

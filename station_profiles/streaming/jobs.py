@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -148,6 +148,44 @@ def preset_labels_table(spark: SparkSession, out_path: str) -> DataFrame:
     return rows.where(F.col("cluster_id").isNotNull())
 
 
+def stream_station_coverage(readings: DataFrame, registry: DataFrame, out_path: str, checkpoint: str, limit_days: int = 60) -> None:
+    """Keep the first and last complete reading of each registered station in every
+    span of ``limit_days`` current as readings stream in, however late.
+
+    Two readings in one span are never further apart than the limit, so these
+    few rows hold all that outages depend on.  Rows that say nothing about a
+    registered station count under no name: they still tell how far the readings go."""
+    names = registry.select(F.col("station").alias("registered")).distinct()
+    known = readings.join(names, readings.station == names.registered, "left")
+    span = F.floor(F.datediff(F.col("ts"), F.lit("1970-01-01")) / limit_days)
+    name = F.coalesce(F.when(is_complete(), F.col("registered")), F.lit(""))
+    agg = known.groupBy(name.alias("station"), (F.col("registered").isNotNull() & is_complete()).alias("named"), span.alias("span")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    _run(agg.writeStream.outputMode("update").foreachBatch(lambda df, epoch: _write_epoch(df, out_path, epoch)), checkpoint)
+
+
+def outages_table(spark: SparkSession, out_path: str, limit_days: int = 60) -> DataFrame:
+    """``station, last_ts, next_ts, days``: times of more than ``limit_days`` without a
+    reading.  ``next_ts`` is null while a station is out.  Late readings
+    take away or split an outage reported before."""
+    spans = read_epochs(spark, out_path, ["station", "named", "span"],
+                        "station string, named boolean, span bigint, first_ts timestamp_ntz, last_ts timestamp_ntz")
+    latest = spans.agg(F.max("last_ts").alias("latest"))
+    following = F.lead("first_ts").over(Window.partitionBy("station").orderBy("span"))
+    gaps = spans.where("named").withColumn("next_ts", following).join(F.broadcast(latest))
+    gap = F.coalesce("next_ts", "latest") - F.col("last_ts")
+    return gaps.where(gap > F.expr(f"INTERVAL '{int(limit_days)}' DAY")).select(
+        "station", "last_ts", "next_ts", F.extract(F.lit("DAY"), gap).cast("int").alias("days"))
+
+
+OUTAGES_SQL = """
+WITH seen AS (SELECT DISTINCT station, ts FROM readings SEMI JOIN stations USING (station) WHERE temperature IS NOT NULL AND humidity IS NOT NULL),
+     gaps AS (SELECT station, ts AS last_ts, lead(ts) OVER (PARTITION BY station ORDER BY ts) AS next_ts FROM seen),
+     ends AS (SELECT *, coalesce(next_ts, (SELECT max(ts) FROM readings)) - last_ts AS gap FROM gaps)
+SELECT station, last_ts, next_ts, CAST(floor(epoch(gap) / 86400) AS INTEGER) AS days FROM ends WHERE epoch(gap) > 60 * 86400
+"""
+
+
 # Reference SQL (DuckDB) for the final state of the period-mean streams.
 def period_means_sql(period: str) -> str:
     part = "month" if period == "month" else "year"

@@ -22,6 +22,7 @@ CASES = [
     (saved_text.write_cluster_members_text, kmeans_sql.WRITE_CLUSTER_MEMBERS_TEXT_SQL),
     (seasonal.registry_coverage, kmeans_sql.REGISTRY_COVERAGE_SQL),
     (explore.similar_stations, kmeans_sql.SIMILAR_STATIONS_SQL),
+    (zones.cluster_climate_trends, kmeans_sql.CLIMATE_TRENDS_SQL),
     (zones.label_incomplete_stations, kmeans_sql.LABEL_INCOMPLETE_SQL),
     (zones.climate_zone_shifts, kmeans_sql.CLIMATE_ZONE_SHIFTS_SQL),
     (zones.station_climate_catalogue, kmeans_sql.STATION_CATALOGUE_SQL),

@@ -8,6 +8,7 @@ from station_profiles.operators import kmeans, quality
 from station_profiles.plans.incremental import ingest_lines
 from station_profiles.sources.store import LoadStore
 from station_profiles.streaming import jobs
+from tests.helpers import duck_rows, spark_rows
 
 READING = ("station string, ts timestamp_ntz, temperature double, humidity double, wind_kmh double, "
            "feed string, batch_id bigint, ingested_at timestamp_ntz, remark string")
@@ -72,3 +73,16 @@ def test_a_resumed_fit_stops_at_the_cap(spark, start, passes):
     points = spark.createDataFrame([(str(i), [float(i), 0.0]) for i in range(8)], "station string, features array<double>")
     model = kmeans.fit_kmeans(points, [[0.0, 0.0], [1.0, 0.0]], start_iteration=start)
     assert model.iterations == passes and not model.converged
+
+
+def test_late_readings_correct_outages(spark, odd, scratch):
+    readings, registry = spark.read.parquet(f"{odd}/readings.parquet"), spark.read.parquet(f"{odd}/stations.parquet")
+    landing, reported = f"{scratch}/landing", []
+    # The middle years come last, so outages reported at first are filled or split.
+    middle = readings.ts.between("2018-01-01", "2021-12-31")
+    for part in (readings.where(~middle), readings.where(middle)):
+        part.write.mode("append").parquet(landing)
+        jobs.stream_station_coverage(jobs.read_landing(spark, landing, readings.schema), registry, f"{scratch}/out", f"{scratch}/checkpoint")
+        reported.append(spark_rows(jobs.outages_table(spark, f"{scratch}/out")))
+    expected = duck_rows(jobs.OUTAGES_SQL, odd, ["readings", "stations"], ["station", "last_ts", "next_ts", "days"])
+    assert reported[0] != expected and reported[1] == expected
