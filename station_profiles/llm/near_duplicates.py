@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from station_profiles.llm.components import connected_components
@@ -95,10 +95,9 @@ def _compare(size: int, percent: int):
 def _differences(size: int, percent: int):
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         lengths = [len(codes) for *_, codes in rows]
-        ids = [np.repeat(np.array([row[i] for row in rows], np.int64), lengths) for i in range(3)]
-        flags = [np.repeat([row[3] for row in rows], lengths), np.concatenate([row[4] for row in rows])]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (*ids, *flags, np.concatenate([row[5] for row in rows]).astype(np.int64))],
-                                          names=["centre", "node", "part", "seeks", "seen", "code"])
+        columns = [np.repeat(np.array(column), lengths) for column in list(zip(*rows))[:-1]]
+        columns.append(np.concatenate([codes for *_, codes in rows]).astype(np.int64))
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["centre", "node", "part", "seeks", "added", "shown", "code"])
 
     def differ(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, centre, rows, held = None, None, [], 0
@@ -112,11 +111,8 @@ def _differences(size: int, percent: int):
                 codes = np.concatenate([added, removed])
                 # With fewer differences in common, a text that isn't linked with the centre isn't linked with this one.
                 need = (percent * len(added) + 100 * len(removed)) // (100 + percent) + 1
-                seen = np.arange(len(codes)) <= len(codes) - need
                 linked = 100 * (len(own) - len(added)) >= percent * (len(centre) + len(added))
-                if linked:
-                    codes, seen = codes[seen], seen[seen]
-                rows.append((a.as_py(), b.as_py(), part.as_py(), not linked, seen, codes))
+                rows.append((a.as_py(), b.as_py(), part.as_py(), not linked, len(added), len(codes) - need + 1, codes))
                 held += len(codes)
                 if held > 100_000:
                     yield batch_of(rows)
@@ -146,13 +142,23 @@ def pairs_by_differences(around: DataFrame, documents: DataFrame, size: int, per
     A text x that isn't linked with the centre can be linked with m only if x and m
     differ from the centre in the same shingles, in about half of all those of m.  So
     m shows just enough of its differences that one of them must be among those of x,
-    the added ones first, since they are rare.  A text that misses the threshold
+    and of these the ones that fewest texts x have.  Members of one part that the centre
+    links are alike to every x if they differ in as many shingles and in the same ones of those
+    that any x has; one of them stands for all.  A text that misses the threshold
     narrowly thus meets few members of a large group of copies, and no link is lost."""
     differences = saved(with_texts(around.select("a", "b", "part"), documents).mapInArrow(
-        _differences(size, percent), "centre long, node long, part long, seeks boolean, seen boolean, code long"), "differences")
+        _differences(size, percent), "centre long, node long, part long, seeks boolean, added long, shown long, code long"), "differences")
     x = differences.where("seeks").select("centre", "code", F.col("node").alias("x"), F.col("part").alias("p"))
-    m = differences.where("seen").select("centre", "code", F.col("node").alias("m"), F.col("part").alias("q"))
-    linked = differences.where("not seeks").select(F.col("centre").alias("a"), F.col("node").alias("b"))
+    counted = saved(differences.join(x.groupBy("centre", "code").agg(F.count("*").alias("n")), ["centre", "code"], "left"), "counted-differences")
+    same = ["centre", "part", "added", "shown", "codes", "common"]
+    alike = (counted.where("not seeks").groupBy("centre", "part", "node", "added", "shown")
+             .agg(F.count("*").alias("codes"), F.bit_xor(F.when(F.col("n").isNotNull(), F.xxhash64("code"))).alias("common"))
+             .where("common is not null").groupBy(same).agg(F.min("node").alias("node")).select("centre", "node"))
+    rarest = Window.partitionBy("centre", "node").orderBy("n", "code")
+    m = (counted.where("seeks").unionByName(counted.where("not seeks").join(alike, ["centre", "node"], "left_semi"))
+         .withColumn("place", F.row_number().over(rarest)).where("place <= shown and n is not null")
+         .select("centre", "code", F.col("node").alias("m"), F.col("part").alias("q")))
+    linked = differences.where("not seeks").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
     return (x.join(m, (x.centre == m.centre) & (x.code == m.code) & (x.p != m.q))
             .select(F.least("x", "m").alias("a"), F.greatest("x", "m").alias("b"))
             .union(around.where("part <> home").select("a", "b").join(linked, ["a", "b"], "left_semi")).distinct())
