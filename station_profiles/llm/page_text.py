@@ -25,7 +25,8 @@ from station_profiles.llm.tables import saved
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|textarea|noscript|template|svg|iframe|title|select|button|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)"""
+    # A quote delimits a value right after the equals sign only; a value left open ends with its tag.
+    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)(?:>|\Z)"""
     r"|<[!?][^>]*(?:>|\Z)", re.I | re.S)
 CONTAINERS = frozenset("body main article section div nav header footer aside form ul ol table figure blockquote dl menu dialog head".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li tr dt dd pre hr address figcaption caption html details summary fieldset".split())
@@ -106,8 +107,10 @@ def _without_others(blocks: list[Block]) -> list[Block]:
     return kept
 
 
-def _names(rest: str) -> list[str]:
-    return [n for m in NAMES.finditer(rest) for n in NAME_PARTS.split((m[1] or m[2] or m[3] or "").lower()) if n]
+def _names(rest: str) -> list[list[str]]:
+    """The parts of each name in class, id and role."""
+    names = [name for m in NAMES.finditer(rest) for name in (m[1] or m[2] or m[3] or "").lower().split()]
+    return [[part for part in NAME_PARTS.split(name) if part] for name in names]
 
 
 def page_blocks(page: str | None) -> list[Block]:
@@ -152,11 +155,14 @@ def page_blocks(page: str | None) -> list[Block]:
                     del stack[depth:]
             elif tag in CONTAINERS:
                 _, path, hint, article = stack[-1]
-                names = _names(m["rest"]) if m["rest"] else []
+                named = _names(m["rest"]) if m["rest"] else []
+                names = [part for name in named for part in name]
+                # Inside an article a name counts only as a whole: "social-policy" may be its subject.
+                hints = [part for name in named if OTHER_NAMES.issuperset(name) for part in name] if article else names
                 if hint and (tag == "main" or tag == "article" and all(t != tag for t, *_ in stack)):
                     for h in hint.chain():
                         h.article = True
-                stack.append((tag, f"{path}/{'.'.join((tag, *names))}", _hint(tag, names, article, hint), article or tag in ARTICLES))
+                stack.append((tag, f"{path}/{'.'.join((tag, *names))}", _hint(tag, hints, article, hint), article or tag in ARTICLES))
     if at < len(page):
         parts.append(page[at:])
     close_block()

@@ -1,6 +1,7 @@
 """Page text from templates, and near-duplicate vectors against brute force."""
 
 import math
+import time
 
 import numpy as np
 
@@ -37,6 +38,20 @@ def test_page_text_in_containers_with_misleading_names(spark):
         assert r.text == f"T{i}\n{story.format(i).strip()}"
 
 
+def test_subjects_and_quotes_in_tags():
+    """Invented pages: names that only sound like a sidebar's, and quotes that aren't closed."""
+    prose = "A long enough first paragraph of the article. " * 3
+    text = lambda inner: page_text.slot_text(f"<body><article><p>{prose}</p>{inner}</article></body>", None, ())[len(prose):]
+    assert text('<div class="social-policy"><p>Short section.</p></div>') == "Short section."
+    assert text('<div class="social share"><p>Tell your friends</p></div><div class="ad-banner">Buy</div>') == ""
+    assert text("<p title=it's>Don't stop</p>") == "Don't stop"
+    assert text('<p title="abc>one</p>') == "one"
+    assert text('<p title="a > b" id = \'x>y\'>two</p>') == "two"
+    start = time.perf_counter()
+    long = text("<b " * 300_000 + '"' + "<p title=\"x" * 1000)
+    assert time.perf_counter() - start < 5 and not long
+
+
 def test_near_duplicate_vectors(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(40, 24))
