@@ -24,7 +24,7 @@ from station_profiles.llm.words import word_codes
 
 #: Lower-cases A-Z and puts a space for every ASCII character but letters and digits.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
-SEGMENT_WORDS = 2_000_000
+SEGMENT_WORDS = 1_000_000
 BLOCK_WORDS = 1_000_000
 
 INDEX = ("segment string, doc_ids array<long>, doc_words array<long>, terms binary, counts binary, positions binary")
@@ -39,9 +39,12 @@ def phrase_words(text: str | None) -> np.ndarray:
 def _segment(name: str, ids: list, words: list[np.ndarray]) -> pa.RecordBatch:
     sizes = np.array([len(w) for w in words], np.int64)
     codes = np.concatenate(words)
-    positions = np.arange(len(codes), dtype=np.uint32) + np.repeat(np.arange(len(words), dtype=np.uint32), sizes)
+    words.clear()  # memory for the sort
+    positions = np.arange(len(codes), dtype=np.uint32) + np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)
     order = np.argsort(codes, kind="stable")
-    terms, counts = np.unique(codes[order], return_counts=True)
+    codes = codes[order]
+    firsts = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1]))[: len(codes)])
+    terms, counts = codes[firsts], np.diff(firsts, append=len(codes))
     values = [[name], [ids], [sizes], [terms.tobytes()], [counts.astype(np.uint32).tobytes()], [positions[order].tobytes()]]
     types = [pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64()), *[pa.binary()] * 3]
     return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)], names=[c.split()[0] for c in INDEX.split(", ")])
