@@ -63,9 +63,9 @@ def learn_classes(texts: DataFrame) -> np.ndarray:
     log_shares = None if leads else np.zeros((1, BINS))
     for _ in range(SWEEPS if leads else 0):
         # At most FIRST_CLASSES times BINS rows.
-        rows = (table.mapInArrow(_sum_up(log_shares, leads), "class long, bin long, n long").groupBy("class", "bin").agg(F.sum("n").alias("n")).toPandas())
+        rows = (table.mapInArrow(_sum_up(log_shares, leads), "class long, bin long, n long").groupBy("class", "bin").agg(F.sum("n").alias("n")).toArrow())
         counts = np.zeros((FIRST_CLASSES, BINS))
-        counts[rows["class"], rows["bin"]] = rows["n"]
+        counts[rows["class"].to_numpy(), rows["bin"].to_numpy()] = rows["n"].to_numpy()
         merged: list[np.ndarray] = []
         for row in sorted(counts[counts.sum(axis=1) > 0], key=lambda r: (-r.sum(), r.argmax())):
             near = [np.sqrt(row / row.sum() * m / m.sum()).sum() for m in merged]
