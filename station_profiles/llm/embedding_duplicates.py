@@ -4,17 +4,20 @@ A fast rotation (three rounds of random signs and a Hadamard transform) turns a
 vector; its cell is the axis it then lies nearest to, with the sign.  Two rotations
 give a bucket.  In each of ``TABLES`` tables a vector lives in the bucket of its
 nearest axes and also visits those of the second nearest.  Wherever a visitor meets
-an inhabitant, their cosine is computed from the whole vectors.
+an inhabitant, their cosine is computed from the whole vectors.  Equal vectors are
+hashed and compared once, however many they are.
 
 At a cosine of 0.98 a pair is missed in all tables about once in 500,000 cases.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +66,8 @@ def _units(vectors: pa.Array) -> np.ndarray:
 
 
 def _unit_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Vectors scaled to length 1, as bytes; none for those that can't be compared."""
+    """Vectors scaled to length 1, as bytes, with a digest that equal vectors of a
+    label share; none for those that can't be compared."""
     for batch in batches:
         units = []
         for values in batch.column(2).to_pylist():
@@ -74,26 +78,30 @@ def _unit_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 units.append((vector / np.linalg.norm(vector)).tobytes())
             else:
                 units.append(None)
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(units, pa.binary())], names=["vec_id", "label", "unit"])
+        same = [u and hashlib.sha256(b"%d:%b" % (label, u)).digest() for label, u in zip(batch.column(1).to_pylist(), units)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(units, pa.binary()), pa.array(same, pa.binary())],
+                                         names=["vec_id", "label", "unit", "same"])
 
 
 def _visits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys = bucket_keys(_units(batch.column(2)), batch.column(1).to_numpy())
-        n = TABLES * 4
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys.reshape(-1).astype(np.int64)), pa.array(np.tile(np.repeat(np.arange(TABLES, dtype=np.int32), 4), len(keys))),
-             pa.array(np.tile(np.arange(4) == 0, TABLES * len(keys))), pa.array(np.repeat(batch.column(0).to_numpy(), n))],
-            names=["bucket", "at", "home", "vec_id"])
+    for mixed in batches:
+        sizes = pc.binary_length(mixed.column(2))
+        for size in pc.unique(sizes):
+            batch = mixed.filter(pc.equal(sizes, size))
+            keys = bucket_keys(_units(batch.column(2)), batch.column(1).to_numpy())
+            n = TABLES * 4
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.reshape(-1).astype(np.int64)), pa.array(np.tile(np.repeat(np.arange(TABLES, dtype=np.int32), 4), len(keys))),
+                 pa.array(np.tile(np.arange(4) == 0, TABLES * len(keys))), pa.array(np.repeat(batch.column(0).to_numpy(), n))],
+                names=["bucket", "at", "home", "vec_id"])
 
 
 class _Bucket:
-    """The inhabitants of one block of a bucket, met by one batch of visitors after another."""
+    """The inhabitants of one block of a bucket, met by one batch of visitors after another.
+    ``copies`` tells how many equal vectors each inhabitant stands for."""
 
-    def __init__(self, key: tuple, ids: np.ndarray, labels: np.ndarray, units: np.ndarray, least: float):
-        self.key, self.ids, self.labels, self.units, self.least = key, ids, labels, units, least
+    def __init__(self, key: tuple, ids: np.ndarray, labels: np.ndarray, copies: np.ndarray, units: np.ndarray, least: float):
+        self.key, self.ids, self.labels, self.copies, self.units, self.least = key, ids, labels, copies, units, least
         self.keys = None
         self.part = np.arange(len(ids))
 
@@ -113,7 +121,8 @@ class _Bucket:
             at = np.searchsorted(seen, rows)
             for earlier in range(table):
                 new &= (keys[at, earlier] != self.keys[homes, earlier][:, None]).all(axis=1)
-        counts = np.bincount(rows[new], minlength=len(ids))
+        counts = np.zeros(len(ids), np.int64)
+        np.add.at(counts, rows[new], self.copies[homes[new]])
         starts = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
         for start, stop in zip(starts, np.append(starts[1:], len(rows))):
             parts = self.part[homes[start:stop]]
@@ -138,12 +147,12 @@ def _compare(least: float):
             if not batch.num_rows:
                 continue
             found: list[tuple[int, int, int]] = []
-            groups = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(4)], axis=1)
-            ids, labels, units = batch.column(4).to_numpy(), batch.column(5).to_numpy(), _units(batch.column(6))
+            groups = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(5)], axis=1)
+            ids, labels, copies = (batch.column(i).to_numpy() for i in range(5, 8))
             cuts = np.flatnonzero((groups[1:] != groups[:-1]).any(axis=1)) + 1
             for a, b in zip(np.append(0, cuts), np.append(cuts, len(groups))):
-                key, visits = tuple(groups[a, :3].tolist()), groups[a, 3]
-                rows = (ids[a:b], labels[a:b], units[a:b])
+                key, visits = tuple(groups[a, :4].tolist()), groups[a, 4]
+                rows = (ids[a:b], labels[a:b], copies[a:b], _units(batch.column(8).slice(a, b - a)))
                 if not visits:  # inhabitants come first, maybe over two batches
                     same = waiting is not None and waiting[0] == key
                     waiting = (key, *(np.concatenate(x) for x in zip(waiting[1:], rows))) if same else (key, *rows)
@@ -154,7 +163,7 @@ def _compare(least: float):
                     found += bucket.joined() if bucket else ()
                     bucket = _Bucket(*waiting, least)
                 for i in range(0, b - a, BLOCK):
-                    found += bucket.meet(*(x[i : i + BLOCK] for x in rows))
+                    found += bucket.meet(*(x[i : i + BLOCK] for x in (ids[a:b], labels[a:b], rows[3])))
             yield rows_of(found)
         if bucket:
             yield rows_of(list(bucket.joined()))
@@ -165,8 +174,8 @@ def _compare(least: float):
 def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.98) -> DataFrame:
     """``vec_id, n_links, component_id`` for every row of ``vec_id, label, embedding``.
 
-    Two vectors are linked if their labels are equal and their cosine, in double
-    precision, is at least ``least``.  ``n_links`` counts the other vectors linked
+    Two vectors are linked if their labels and numbers of values are equal and their
+    cosine, in double precision, is at least ``least``.  ``n_links`` counts the other vectors linked
     directly; ``component_id`` is the smallest id that links reach.  Vectors without
     label, that are missing or zero, or that hold missing or non-finite values link
     with nothing, nor do rows without id, whose component is missing.  Rows that
@@ -174,8 +183,11 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.98) -> DataFr
     one = (embeddings.where("vec_id is not null and label is not null and embedding is not null")
            .groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("v"))
            .select("vec_id", F.col("v.label").cast("long").alias("label"), "v.embedding"))
-    vectors = saved(one.mapInArrow(_unit_vectors, "vec_id long, label long, unit binary").where("unit is not null"), "unit-vectors")
-    visits = saved(vectors.mapInArrow(_visits, "bucket long, at int, home boolean, vec_id long"), "visits")
+    vectors = saved(one.mapInArrow(_unit_vectors, "vec_id long, label long, unit binary, same binary").where("unit is not null"), "unit-vectors")
+    classes = vectors.groupBy("same").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    members = saved(vectors.select("vec_id", "same").join(classes, "same").select("vec_id", "first", "copies"), "equal-vectors")
+    firsts = saved(vectors.drop("same").join(members.where("vec_id = first").select("vec_id", "copies"), "vec_id"), "distinct-vectors")
+    visits = saved(firsts.select("vec_id", "label", "unit").mapInArrow(_visits, "bucket long, at int, home boolean, vec_id long"), "visits")
     # Buckets that hold someone and are visited by someone else.
     met = (visits.groupBy("bucket").agg(F.count_if("home").alias("homes"), F.min("vec_id").alias("low"), F.max("vec_id").alias("high"))
            .where("homes > 0 and low < high").select("bucket", F.ceil(F.col("homes") / BLOCK).cast("int").alias("blocks")))
@@ -183,12 +195,15 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.98) -> DataFr
     own = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
     homes = placed.where("home").select("bucket", "at", own.alias("block"), F.lit(False).alias("visits"), "vec_id")
     guests = placed.select("bucket", "at", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("visits"), "vec_id")
-    links = saved(homes.union(guests).join(vectors, "vec_id")
-                  .select("bucket", "at", "block", "visits", "vec_id", "label", "unit")
-                  .repartition("bucket", "at", "block").sortWithinPartitions("bucket", "at", "block", "visits")
+    links = saved(homes.union(guests).join(firsts, "vec_id")
+                  .select("bucket", "at", "block", F.length("unit").alias("size"), "visits", "vec_id", "label", "copies", "unit")
+                  .repartition("bucket", "at", "block").sortWithinPartitions("bucket", "at", "block", "size", "visits")
                   .mapInArrow(_compare(least), "vec_id long, linked long, n long"), "vector-links")
-    counts = links.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
-    parts = connected_components(links.select(F.col("vec_id").alias("a"), F.col("linked").alias("b")))
-    return (embeddings.select("vec_id").join(counts, "vec_id", "left")
-            .join(parts.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+    counts = links.groupBy(F.col("vec_id").alias("first")).agg(F.sum("n").alias("n"))
+    parts = connected_components(links.select(F.col("vec_id").alias("a"), F.col("linked").alias("b"))).withColumnRenamed("node", "first")
+    # What holds for the first of equal vectors holds for all of them.
+    of_first = (firsts.select(F.col("vec_id").alias("first")).join(counts, "first", "left").join(parts, "first", "left")
+                .select("first", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("component", "first").alias("component")))
+    found = members.join(of_first, "first").select("vec_id", (F.col("n") + F.col("copies") - 1).alias("n_links"), "component")
+    return (embeddings.select("vec_id").join(found, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")))

@@ -69,3 +69,21 @@ def test_near_duplicate_vectors(spark):
     got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_duplicates.near_duplicate_vectors(table).collect()}
     assert got == want and max(n for n, _ in want.values()) > 3
     assert embedding_duplicates.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_of_several_lengths_and_a_common_one(spark, monkeypatch):
+    """Made-up vectors: one occurs 3,000 times, others are near it, some are shorter."""
+    rng = np.random.default_rng(2)
+    common = rng.normal(size=16)
+    values = [common] * 3000 + [common + rng.normal(size=16) * 0.02 for _ in range(20)] + [common[:8]] * 3 + [common[:1]] * 2 + [-common]
+    rows = [(int(i), 7, values[j].tolist()) for i, j in enumerate(rng.permutation(len(values)))]
+    table = spark.createDataFrame(rows + rows[:5], "vec_id long, label int, embedding array<double>")
+    kinds = {i: (len(v), v[0] > 0) for i, _, v in rows}
+    alike = {k: [i for i in kinds if kinds[i] == k] for k in set(kinds.values())}
+    saved, tables = embedding_duplicates.saved, {}
+    monkeypatch.setattr(embedding_duplicates, "saved", lambda table, name: tables.setdefault(name, saved(table, name)))
+    got = embedding_duplicates.near_duplicate_vectors(table).collect()
+    assert len(got) == len(rows) + 5
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (len(alike[k]) - 1, min(alike[k])) for i, k in kinds.items()}
+    # 24 different vectors, however often they occur.
+    assert tables["visits"].count() == 24 * 4 * embedding_duplicates.TABLES
