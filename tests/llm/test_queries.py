@@ -149,3 +149,29 @@ def test_document_log_probabilities(spark, folder, texts):
         assert counts == [fold(i) == 1, len(own), sum(w in known for w in own), total]
         assert base == pytest.approx(sum(math.log10((known[w] + 0.5) / (total + 0.5 * (len(known) + 1))) for w in own))
         assert -math.inf < score < 0
+
+
+def test_document_toxicity(spark):
+    # Invented texts; "zorgwit" stands for an insult.
+    path = new_work_dir(spark, "labelled")
+    made = [(i, f"word{i} you are a {('nice', 'zorgwit')[i % 3 == 0]} thing{i * 7}, and other{i * 3} too.") for i in range(300)] + [(900, None), (901, "")]
+    spark.createDataFrame(made, "doc_id long, text string").write.parquet(f"{path}/documents.parquet")
+    # Labels of the held-out fold are wrong on purpose: nothing may be learned from them.
+    labels = [(i, int((i % 3 == 0) != (fold(i) == 0))) for i in range(300)]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{path}/labels.parquet")
+    got = rows(queries.document_toxicity(spark, path), "doc_id", "held_out", "score", "predicted")
+    assert got.keys() == {i for i, _ in made}
+    for i, (held_out, score, predicted) in got.items():
+        assert held_out == (fold(i) == 0) and 0 <= score <= 1 and predicted == (score >= 0.5) == (i < 300 and i % 3 == 0)
+
+
+def test_page_and_vector_queries(spark):
+    path = new_work_dir(spark, "pages")
+    pages = [(i, f"http://a.example/{i}", f"<body><nav>menu</nav><article><h1>Tïtle 😀 {i}</h1><p>a&amp;b\n c</article>") for i in range(9)] + [(9, None, None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{path}/pages.parquet")
+    got = rows(queries.page_main_text(spark, path), "page_id", "url", "text", "n_chars")
+    assert got == {i: (url, text := f"Tïtle 😀 {i}\na&b c" if html else "", len(text)) for i, url, html in pages}
+    vectors = [(5, 1, [1.0, 0.0]), (3, 1, [2.0, 0.1]), (4, 2, [1.0, 0.0]), (8, 1, [1.0, 0.0]), (9, 1, None)]
+    spark.createDataFrame(vectors, "vec_id long, label int, embedding array<double>").write.parquet(f"{path}/embeddings.parquet")
+    got = rows(queries.near_duplicate_embeddings(spark, path), "vec_id", "n_links", "component_id", "kept")
+    assert got == {3: (2, 3, True), 5: (2, 3, False), 8: (2, 3, False), 4: (0, 4, True), 9: (0, 9, True)}
