@@ -1,17 +1,19 @@
 """Log probabilities of texts under a hierarchical Pitman-Yor model.
 
-A text belongs to one of a few classes, which mostly are languages.  Each class is a
-context with a restaurant of its own for the words.  A new table there sends a
-customer to the restaurant that all classes share, and a new table in that one
-orders its word from the spelling model, whose restaurants are contexts of bytes
-with shared parents; so unseen words get their probability from how they are
-spelled.  The seatings of words and of bytes are drawn in turns, and the predictive
-probabilities average several draws.  The probability of a text sums over classes.
+Each word is a context with a restaurant of its own for the words that follow it.  A
+new table there sends a customer to the restaurant that all contexts share, and a new
+table in that one orders its word from the spelling model, whose restaurants are
+contexts of bytes with shared parents; so unseen words get their probability from how
+they are spelled.  The seatings of pairs, words and bytes are drawn in turns, and the
+predictive probabilities of words average several draws.
+
+The probability of a word after another is that of the shared restaurant times the
+share of new tables in the context, and more if the pair was seen.  So the score of a
+text is a sum over its words and its pairs, each of which has one value.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -23,99 +25,120 @@ from pyspark.sql import functions as F
 
 from station_profiles.llm.spelling import LEAST_SHARE, ORDER, Spelling, fit_spelling, grams, seat
 from station_profiles.llm.tables import saved
-from station_profiles.llm.text_classes import best_class, learn_classes, short_words
-from station_profiles.llm.words import lower_words, word_codes
+from station_profiles.llm.words import lower_words, mix, word_codes
 
-#: The end of a text counts as a word; no other word is empty.
+#: The end of a text counts as a word; no other word is empty.  It comes before the first word too.
 END_OF_TEXT = b""
 STRENGTH = 1.0
 SAMPLES = 5
-#: Words with at least this share of all tokens, a million at most, are sent to every worker.
+#: Words and pairs with at least this share of all tokens, a million of each at most, are sent to every worker.
 FREQUENT_SHARE = 1e-6
+#: Pairs are summed up within a task by this many tokens.
+TOKENS_AT_ONCE = 1_000_000
 
 
 @dataclass
 class LanguageModel:
-    """``words`` has ``code, known, base, scores`` for every word of the corpus: its
-    count in training texts, and log10 probabilities by count and in each class."""
+    """``values`` has ``code, n, known, base, score`` for every word of the corpus and
+    every pair of words in training texts: how often it came there, whether it is a
+    known word, and what it adds to the log10 probabilities by count and by the model."""
 
-    words: DataFrame
+    values: DataFrame
     tokens: int
-    class_shares: np.ndarray
-
-
-def _rows(column: pa.Array, width: int) -> np.ndarray:
-    return column.flatten().to_numpy().reshape(-1, width)
 
 
 def _lists(rows: np.ndarray) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(pa.array(rows.reshape(-1)), rows.shape[1]).cast(pa.list_(pa.array(rows[:0, 0]).type))
 
 
-def _count(log_shares: np.ndarray):
-    """Words with their counts in the training texts of each class."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = [Counter() for _ in log_shares]
-            every: set[bytes] = {END_OF_TEXT}
-            for text, trains in zip(batch.column(0), batch.column(1).to_pylist()):
-                words = lower_words(text.as_py())
-                if trains:
-                    own = counts[best_class(short_words(words), log_shares)]
-                    own.update(words)
-                    own[END_OF_TEXT] += 1
-                else:
-                    every.update(words)
-            words = list(every.union(*counts))
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), *(pa.array(map(c.__getitem__, words), pa.int64()) for c in counts)],
-                                             names=["word", *(f"n{i}" for i in range(len(counts)))])
+def token_codes(text: str | None) -> np.ndarray:
+    """Codes of the words of a text and its end."""
+    return word_codes([*lower_words(text), END_OF_TEXT])
+
+
+def pair_codes(before: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + codes)
 
-    return run
+
+def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words with their counts in training texts."""
+    for batch in batches:
+        counts, every = Counter(), {END_OF_TEXT}
+        for text, trains in zip(batch.column(0), batch.column(1).to_pylist()):
+            words = lower_words(text.as_py())
+            if trains:
+                counts.update(words)
+                counts[END_OF_TEXT] += 1
+            else:
+                every.update(words)
+        words = list(every.union(counts))
+        yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(word_codes(words).astype(np.int64)), pa.array(map(counts.__getitem__, words), pa.int64())],
+                                         names=["word", "code", "n"])
+
+
+def _count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each token with the one before it, and how often they came so."""
+    waiting, held = [], 0
+
+    def summed() -> pa.RecordBatch:
+        before = np.concatenate([np.roll(codes, 1) for codes in waiting])
+        codes = np.concatenate(waiting)
+        _, first, n = np.unique(pair_codes(before, codes), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(before[first].astype(np.int64)), pa.array(codes[first].astype(np.int64)), pa.array(n)], names=["before", "code", "n"])
+
+    for batch in batches:
+        for text in batch.column(0):
+            waiting.append(token_codes(text.as_py()))
+            held += len(waiting[-1])
+            if held > TOKENS_AT_ONCE:
+                yield summed()
+                waiting, held = [], 0
+    if waiting:
+        yield summed()
 
 
 @dataclass
 class Seating:
-    """Number of tables, by class and in the shared restaurant, and the discounts."""
+    """Customers, tables and discount of the restaurant that all contexts share."""
 
-    class_tables: np.ndarray
-    shared_tables: float
-    discounts: np.ndarray
-    shared_discount: float
+    customers: float
+    tables: float
+    discount: float
 
-    def shared(self, customers: np.ndarray, tables: np.ndarray, spelled: np.ndarray) -> np.ndarray:
-        """Probability of words in the shared restaurant."""
-        new = (STRENGTH + self.shared_discount * self.shared_tables) * spelled
-        return (customers - self.shared_discount * tables + new) / (STRENGTH + self.class_tables.sum())
+    def probability(self, customers: np.ndarray, tables: np.ndarray, spelled: np.ndarray) -> np.ndarray:
+        new = (STRENGTH + self.discount * self.tables) * spelled
+        return (customers - self.discount * tables + new) / (STRENGTH + self.customers)
 
-    def classes(self, counts: np.ndarray, tables: np.ndarray, totals: np.ndarray, shared: np.ndarray) -> np.ndarray:
-        """Probability of words in each class."""
-        new = (STRENGTH + self.discounts * self.class_tables) * shared[:, None]
-        return (counts - self.discounts * tables + new) / (STRENGTH + totals)
 
+SEATED = "word binary, customers long, code long, n long, weight double, top long, chance double"
 
-SEATED = "word binary, counts array<long>, tables array<long>, top long, code long, scores array<float>"
 
-
-def _seat_words(spelling: Spelling, seating: Seating, totals: np.ndarray, samples: int, seed: int):
-    """Draw the tables of each word in turn with those of the shared restaurant;
-    ``scores`` averages the word's probability in each class over the draws."""
+def _seat_words(spelling: Spelling, seating: Seating, samples: int, seed: int):
+    """Draw the tables of each word; ``chance`` averages its probability over the draws."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, counts, tables = batch.column(0).to_pylist(), _rows(batch.column(1), len(totals)), _rows(batch.column(2), len(totals))
+            words, customers, codes = batch.column(0).to_pylist(), batch.column(1).to_numpy(), batch.column(2).to_numpy()
             if not words:
                 continue
-            top, codes = batch.column(3).to_numpy(), word_codes(words)
             spelled = 10.0 ** spelling.log10_probability(words)
             # Seeded by the words, so that a task that runs again draws the same tables.
-            rng = np.random.default_rng([seed, int(codes.sum())])
-            mean = np.zeros(counts.shape)
+            rng = np.random.default_rng([seed, int(codes.astype(np.uint64).sum())])
+            chance = np.zeros(len(words))
             for _ in range(samples):
-                weight = (STRENGTH + seating.discounts * seating.class_tables) * seating.shared(tables.sum(axis=1), top, spelled)[:, None]
-                tables = seat(counts.reshape(-1), weight.reshape(-1), np.repeat(seating.discounts[None], len(words), 0).reshape(-1), rng).reshape(counts.shape)
-                top = seat(tables.sum(axis=1), (STRENGTH + seating.shared_discount * seating.shared_tables) * spelled, seating.shared_discount, rng)
-                mean += seating.classes(counts, tables, totals, seating.shared(tables.sum(axis=1), top, spelled)) / samples
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], _lists(tables), pa.array(top), pa.array(codes.astype(np.int64)), _lists(np.log10(mean).astype(np.float32))],
-                                             names=["word", "counts", "tables", "top", "code", "scores"])
+                top = seat(customers, (STRENGTH + seating.discount * seating.tables) * spelled, seating.discount, rng)
+                chance += seating.probability(customers, top, spelled) / samples
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(top), pa.array(chance)], names=["word", "customers", "code", "n", "weight", "top", "chance"])
+
+    return run
+
+
+def _seat_pairs(discount: float, seed: int):
+    """Draw the tables of pairs; ``new`` is the weight of a new table."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, codes, n, new = (c.to_numpy() for c in batch.columns)
+            rng = np.random.default_rng([seed, int(pair_codes(before.astype(np.uint64), codes.astype(np.uint64)).sum())])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(seat(n, new, discount, rng))], names=["before", "code", "n", "tables"])
 
     return run
 
@@ -164,40 +187,69 @@ def _discount(once: int, twice: int) -> float:
     return min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
 
 
+def _rate_pairs(discount: float):
+    """What a pair that was seen adds to the score of its words."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, codes, n, tables, new = (c.to_numpy() for c in batch.columns)
+            pair = pair_codes(before.astype(np.uint64), codes.astype(np.uint64)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(pair), batch.column(2), pa.array(np.log10(1 + (n - discount * tables) / new))], names=["code", "n", "score"])
+
+    return run
+
+
+def _with_new_tables(pairs: DataFrame, words: DataFrame, often: float) -> DataFrame:
+    """Pairs with ``new``, the weight of a new table: that of the context times the
+    chance of the word.  Words that came ``often`` are sent to every worker, so that
+    the pairs of none gather in one task."""
+    columns = pairs.columns
+    for key, value in (("code", "chance"), ("before", "weight")):
+        named = words.select(F.col("code").alias(key), F.col("n").alias("came"), value)
+        common = F.broadcast(named.where(F.col("came") >= often).drop("came"))
+        rest = named.where(F.col("came") < often).drop("came")
+        columns = [*columns, value]
+        pairs = pairs.join(common, key).select(columns).union(pairs.join(common, key, "left_anti").join(rest, key).select(columns))
+    return pairs.withColumn("new", F.col("chance") * F.col("weight")).drop("chance", "weight")
+
+
+def _with_customers(words: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Words with their ``customers`` in the shared restaurant, one for each table in a
+    context, and the number of tables ``own`` in the restaurant of what follows them."""
+    none = F.lit(0).cast("long")
+    tables = (pairs.select("code", F.col("tables").alias("customers"), none.alias("own")).union(pairs.select("before", none, "tables"))
+              .groupBy("code").agg(F.sum("customers").alias("customers"), F.sum("own").alias("own")))
+    return words.join(tables, "code", "left").select(*words.columns, *(F.coalesce(c, none).alias(c) for c in ("customers", "own")))
+
+
 def fit_language_model(documents: DataFrame, trains: str, seed: int = 5) -> LanguageModel:
     """Learn from the texts of rows whose boolean column ``trains`` is true; the
     other rows only add their words to the table of words to score."""
     marked = documents.select("text", F.coalesce(F.col(trains), F.lit(False)).alias("trains"))
-    log_shares = learn_classes(marked.where("trains"))
-    names = [f"n{i}" for i in range(len(log_shares))]
-    counted = (marked.mapInArrow(_count(log_shares), ", ".join(("word binary", *(f"{n} long" for n in names))))
-               .groupBy("word").agg(*(F.sum(n).alias(n) for n in names)))
-    one = [F.least(F.col(n), F.lit(1)) for n in names]
-    seated = saved(counted.select("word", F.array(*names).alias("counts"), F.array(*one).alias("tables"),
-                                  F.greatest(*one, F.lit(0)).cast("long").alias("top")), "words")
-    each = [F.col("counts")[i] for i in range(len(names))]
-    shared = F.aggregate("tables", F.lit(0).cast("long"), lambda a, b: a + b)
-    sums = seated.agg(*(F.coalesce(f(c), F.lit(0)) for c in each for f in (
-        F.sum, lambda n: F.count_if(n > 0), lambda n: F.count_if(n == 1), lambda n: F.count_if(n == 2))),
-        F.count_if(F.col("top") > 0), F.count_if(shared == 1), F.count_if(shared == 2)).first()
-    *by_class, types, once, twice = sums
-    totals, tables, ones, twos = np.array(by_class, np.int64).reshape(-1, 4).T
-    seating = Seating(tables.astype(float), float(types), np.array([_discount(a, b) for a, b in zip(ones, twos)]), _discount(once, twice))
+    words = saved(marked.mapInArrow(_count, "word binary, code long, n long").groupBy("word", "code").agg(F.sum("n").alias("n")), "words")
+    pairs = saved(marked.where("trains").select("text").mapInArrow(_count_pairs, "before long, code long, n long")
+                  .groupBy("before", "code").agg(F.sum("n").alias("n")), "pairs")
+    tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    discount = _discount(*pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
+    often = 10 * FREQUENT_SHARE * tokens
+    seated = pairs.withColumn("tables", F.lit(1).cast("long"))
+    words = words.withColumn("top", F.least("n", F.lit(1)).cast("long"))
     for turn in range(2):
-        spelling = _learn_spelling(seated, seed + turn)
+        words = saved(_with_customers(words, seated), "words-with-customers")
+        sums = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("customers", "top")), *(F.count_if(F.col("customers") == n) for n in (1, 2))).first()
+        seating = Seating(float(sums[0]), float(sums[1]), _discount(*sums[2:]))
+        spelling = _learn_spelling(words, seed + turn)
         # The first turn seats words once, for the next spelling model; the last averages samples.
-        drawn = (seated.select("word", "counts", "tables", "top")
-                 .mapInArrow(_seat_words(spelling, seating, totals, SAMPLES if turn else 1, seed + turn), SEATED))
-        if turn:
-            break
-        seated = saved(drawn.drop("code", "scores"), "seated-words")
-        *now, top = seated.agg(*(F.coalesce(F.sum(F.col("tables")[i]), F.lit(0)) for i in range(len(names))), F.coalesce(F.sum("top"), F.lit(0))).first()
-        seating = Seating(np.array(now, float), float(top), seating.discounts, seating.shared_discount)
-    tokens = int(totals.sum())
-    known = F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)
-    scored = drawn.select("code", known.alias("known"), F.log10((known + 0.5) / (tokens + 0.5 * (types + 1))).alias("base"), "scores")
-    ends = np.maximum(totals, 1) / np.maximum(totals, 1).sum()
-    return LanguageModel(saved(scored, "scored-words"), tokens, ends)
+        words = saved(words.withColumn("weight", STRENGTH + discount * F.col("own")).select("word", "customers", "code", "n", "weight")
+                      .mapInArrow(_seat_words(spelling, seating, SAMPLES if turn else 1, seed + turn), SEATED), "seated-words")
+        if not turn:
+            # A pair that came once has one table; only the others need a draw.
+            drawn = _with_new_tables(pairs.where("n > 1"), words, often).mapInArrow(_seat_pairs(discount, seed), "before long, code long, n long, tables long")
+            seated = seated.where("n = 1").union(saved(drawn, "seated-pairs"))
+            words = words.select("word", "code", "n", "top")
+    rated = _with_new_tables(seated, words, often).mapInArrow(_rate_pairs(discount), "code long, n long, score double")
+    values = words.select("code", "n", (F.col("n") > 0).cast("double").alias("known"), F.log10((F.col("n") + 0.5) / (tokens + 0.5 * (types + 1))).alias("base"),
+                          F.log10(F.col("chance") * F.col("weight") / (STRENGTH + F.col("n"))).alias("score"))
+    return LanguageModel(saved(values.union(rated.select("code", "n", F.lit(0.0), F.lit(0.0), "score")), "values"), tokens)
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -205,13 +257,11 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Tokens are the lower-cased words and one end; a missing or empty text is the end
     alone.  The texts must be among those the model was made with.  Repeated rows and
-    missing ids give a row each.  Frequent words are looked up where they occur;
-    only the others meet the model in a join, in which no word is frequent."""
-    size = len(model.class_shares)
-    frequent = (model.words.where(F.col("known") >= FREQUENT_SHARE * model.tokens)
-                .select("code", (F.col("known") > 0).cast("double").alias("k"), "base", *(F.col("scores")[i].cast("double").alias(f"s{i}") for i in range(size)))
-                .toArrow().sort_by("code"))
-    values = np.column_stack([c.to_numpy() for c in frequent.columns[1:]])
+    missing ids give a row each.  Frequent words and pairs are looked up where they
+    occur; only the others meet the model in a join, in which none is frequent."""
+    parts = ["known", "base", "score"]
+    frequent = model.values.where(F.col("n") >= FREQUENT_SHARE * model.tokens).select("code", *parts).toArrow().sort_by("code")
+    values = np.column_stack([frequent[c].to_numpy() for c in parts])
     shared = documents.sparkSession.sparkContext.broadcast((frequent["code"].to_numpy(), values))
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,13 +270,14 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         codes, values = shared.value
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            sums, sizes, rest = np.zeros((batch.num_rows, size + 2)), [], []
+            sums, sizes, rest = np.zeros((batch.num_rows, len(parts))), [], []
             for i, text in enumerate(batch.column(1)):
-                own = word_codes([*lower_words(text.as_py()), END_OF_TEXT]).astype(np.int64)
+                words = token_codes(text.as_py())
+                own = np.concatenate([words, pair_codes(np.roll(words, 1), words)]).astype(np.int64)
                 at = np.searchsorted(codes, own)
                 hit = (codes[np.minimum(at, len(codes) - 1)] == own) if len(codes) else np.zeros(len(own), bool)
                 sums[i] = values[at[hit]].sum(axis=0)
-                sizes.append(len(own))
+                sizes.append(len(words))
                 rest.append(own[~hit])
             rows = np.arange(row, row + batch.num_rows)
             row += batch.num_rows
@@ -235,13 +286,6 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     found = saved(documents.select("doc_id", "text").mapInArrow(
         look_up, "row long, doc_id long, n_tokens long, sums array<double>, rest array<long>"), "frequent-scores")
-    parts = ["k", "b", *(f"s{i}" for i in range(size))]
-    rare = (found.select("row", F.explode("rest").alias("code")).join(model.words, "code").groupBy("row")
-            .agg(F.sum((F.col("known") > 0).cast("double")).alias("k"), F.sum("base").alias("b"), *(F.sum(F.col("scores")[i]).alias(f"s{i}") for i in range(size))))
-    n_known, base, *scores = (F.col("sums")[i] + F.coalesce(F.col(c), F.lit(0.0)) for i, c in enumerate(parts))
-    # The sum over classes, around the largest term.
-    scores = [s + math.log10(share) for s, share in zip(scores, model.class_shares)]
-    best = F.greatest(*scores, F.lit(-math.inf))
-    score = best + F.log10(sum((F.pow(F.lit(10.0), s - best) for s in scores), F.lit(0.0)))
-    return found.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", n_known.cast("long").alias("n_known"), base.alias("base_score"), score.alias("score"))
+    rare = (found.select("row", F.explode("rest").alias("code")).join(model.values, "code").groupBy("row").agg(*(F.sum(c).alias(c) for c in parts)))
+    n_known, base, score = (F.col("sums")[i] + F.coalesce(F.col(c), F.lit(0.0)) for i, c in enumerate(parts))
+    return found.join(rare, "row", "left").select("doc_id", "n_tokens", n_known.cast("long").alias("n_known"), base.alias("base_score"), score.alias("score"))

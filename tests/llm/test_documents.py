@@ -220,3 +220,17 @@ def test_language_model_beats_word_counts(spark, docs):
     assert model.tokens == total
     none = empty(spark).selectExpr("*", "true trains")
     assert language_model.score_texts(none, language_model.fit_language_model(none, "trains")).count() == 0
+
+
+def test_language_model_knows_word_order(spark):
+    # Invented sentences; the held-out texts hold the same words in order and shuffled.
+    rng = random.Random(3)
+    chains = [" ".join(f"w{(start * 7 + i * i) % 90}" for i in range(12)) for start in range(40)]
+    texts = [" ".join(rng.sample(chains, 5)) for _ in range(200)]
+    shuffled = [" ".join(rng.sample(t.split(), 60)) for t in texts[:50]]
+    rows = [(i, t, i >= 50) for i, t in enumerate(texts)] + [(1000 + i, t, False) for i, t in enumerate(shuffled)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, trains boolean")
+    got = {r.doc_id: r for r in language_model.score_texts(docs, language_model.fit_language_model(docs, "trains")).collect()}
+    for i in range(50):
+        assert got[i].base_score == pytest.approx(got[1000 + i].base_score)
+        assert got[i].score > got[1000 + i].score + 10
