@@ -84,9 +84,11 @@ class LoadStore:
         return c.where(F.col("batch_id").isNotNull() & ~F.col("kind").startswith("epoch")).select("batch_id").distinct()
 
     def _commit(self, load: str, rows: DataFrame) -> None:
+        # One small file.  The ids are shuffled to it: coalesce(1) would find them in
+        # the delivered rows within one task where these already lie by batch.
         rows.select(
             F.col("kind").cast("string"), F.col("batch_id").cast("bigint"), F.col("replaces").cast("string")
-        ).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/_commits/load={load}")
+        ).repartition(1).write.mode("overwrite").parquet(f"{self.path}/_commits/load={load}")
         self._changed()
 
     def _batch_rows(self, batch_ids: DataFrame | list[int] | None, kind: str) -> DataFrame:
