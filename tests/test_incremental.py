@@ -97,3 +97,18 @@ def test_refresh_writes_only_changed_stations(spark, scratch):
     assert got == {"A": 1.5, "B": 1.0}
     saved = LoadStore(spark, f"{scratch}/profiles").read()
     assert sorted(r["count"] for r in saved.groupBy("load").count().collect()) == [1, 2]
+
+
+def test_commit_reads_the_ids_of_deliveries_in_parallel(spark, scratch):
+    # The deliveries already lie by batch, as after a join on it.
+    deliveries = spark.range(1000).selectExpr("id % 50 batch_id").repartition(4, "batch_id").persist()
+    assert deliveries.count() == 1000
+    store, context = LoadStore(spark, scratch), spark.sparkContext
+    context.setJobGroup(scratch, "commit")
+    store._commit("first", store._batch_rows(deliveries, "delta"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(scratch) for s in tracker.getJobInfo(job).stageIds]
+    assert max(s.numCompletedTasks for s in stages if s) == 4
+    assert sorted(r.batch_id for r in store.applied_batches().collect()) == list(range(50))
+    deliveries.unpersist()
