@@ -18,11 +18,19 @@ reproducible.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Ship the functions tasks run by value, so that workers need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 METRICS = ("l1", "l2")
 
 
@@ -96,3 +104,33 @@ def nearest(features: str, centroids: Sequence[Sequence[float]], metric: str) ->
     best = F.array_min(dists)
     idx = (F.array_position(dists, best) - 1).cast("int")
     return idx, best
+
+
+def points_of(vectors: pa.Array, width: int) -> np.ndarray:
+    """A batch of a vector column as one row of numbers a vector."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+def distance_table(points: np.ndarray, centroids: np.ndarray, metric: str) -> np.ndarray:
+    """The numbers of ``distances`` for a block of vectors inside a task: one row a
+    centroid, one column a vector, added up in the same order."""
+    total = np.zeros((len(centroids), len(points)))
+    for i in range(centroids.shape[1]):
+        gap = points[:, i] - centroids[:, i, None]
+        total += np.abs(gap) if metric == "l1" else gap * gap
+    return total
+
+
+def least_distance(features: str, centroids: Sequence[Sequence[float]], metric: str, at_once: int = 2000) -> Column:
+    """The distance to the nearest centroid (squared for ``l2``), block by block:
+    for passes over very many vectors."""
+    check_metric(metric)
+    centres = np.array(centroids, dtype=float)
+
+    @F.arrow_udf("double")
+    def least(vectors: pa.Array) -> pa.Array:
+        points = points_of(vectors, centres.shape[1])
+        blocks = [distance_table(points[i : i + at_once], centres, metric).min(axis=0) for i in range(0, len(points), at_once)]
+        return pa.array(np.concatenate(blocks) if blocks else [], pa.float64())
+
+    return least(F.col(features))

@@ -1,10 +1,9 @@
 """k-means over ``station, features`` tables with a driver-side loop.
 
 Only centroids travel to the driver (k rows per iteration); every distance
-and mean is computed by the executors.  Centroids are inlined into the
-assignment expression as literals, so assignment needs no join and no
-shuffle, and each update is one aggregation keyed by cluster whose
-map-side partial sums keep the shuffle at k rows per task.
+and mean is computed by the executors.  Centroids travel with the assignment,
+which needs no join and no shuffle.  In an update every task assigns its vectors
+in blocks and adds them up by cluster, which keeps the shuffle at k rows per task.
 
 Assignment is by Manhattan (``l1``) or Euclidean (``l2``) distance with the
 lowest cluster id winning ties; the update is always the element-wise mean
@@ -19,10 +18,12 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from station_profiles.functions.vectors import check_metric, distances, nearest
+from station_profiles.functions.vectors import check_metric, distance_table, nearest, points_of
 
 Vector = list[float]
 
@@ -140,36 +141,60 @@ def assign_clusters(features: DataFrame, centroids: list[Vector], metric: str =
     return features.withColumn("cluster_id", idx).withColumn("distance", dist)
 
 
+def in_few_parts(features: DataFrame, rows_a_part: int = 50_000) -> DataFrame:
+    """The vectors for repeated passes, in no more parts than there are cores as long
+    as these stay small.  Starting hundreds of tasks for a few rows each would take
+    most of a pass."""
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    return features.coalesce(max(cores, features.count() // rows_a_part))
+
+
+def _partial_sums(fits: list[list[Vector]], metric: str, rows_at_once: int = 2000):
+    """A task's part of an update: assigns its vectors under every fit and adds up
+    each cluster's, so that a few rows leave the task."""
+    centres = [np.array(cents, dtype=float) for cents in fits]
+    flat = np.concatenate(centres)
+    ends = np.cumsum([len(c) for c in centres])
+    width = flat.shape[1]
+
+    def add_up(batches):
+        counts, sums = np.zeros(len(flat), dtype=np.int64), np.zeros((len(flat), width))
+        for batch in batches:
+            every = points_of(batch.column(0), width)
+            for start in range(0, len(every), rows_at_once):
+                points = every[start : start + rows_at_once]
+                distance = distance_table(points, flat, metric)
+                for end, cents in zip(ends, centres):
+                    first = end - len(cents)
+                    nearest_id = distance[first:end].argmin(axis=0)
+                    counts[first:end] += np.bincount(nearest_id, minlength=len(cents))
+                    for i in range(width):
+                        sums[first:end, i] += np.bincount(nearest_id, points[:, i], len(cents))
+        used = np.flatnonzero(counts)
+        fit = np.searchsorted(ends, used, side="right")
+        cluster = used - np.array([0, *ends])[fit]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(fit, pa.int32()), pa.array(cluster, pa.int32()), pa.array(counts[used]), pa.array(list(sums[used]), pa.list_(pa.float64()))],
+            ["fit", "cluster_id", "n", "sums"])
+
+    return add_up
+
+
 def _update_multi(
     features: DataFrame, fits: list[list[Vector]], metric: str
 ) -> list[tuple[list[Vector], list[int]]]:
-    """One assignment plus mean update for several fits in a single pass.
-
-    Distances to all fits' centroids come from one expression; each fit
-    then takes the nearest of its own slice."""
+    """One assignment plus mean update for several fits in a single pass."""
+    for cents in fits:
+        _check_vectors(cents)
     width = len(fits[0][0])
-    flat = [c for cents in fits for c in cents]
-    with_d = features.select("features", distances("features", flat, metric).alias("_d"))
-    tagged, start = [], 1
-    for f, cents in enumerate(fits):
-        part = F.slice("_d", start, len(cents))
-        idx = (F.array_position(part, F.array_min(part)) - 1).cast("int")
-        tagged.append(F.struct(F.lit(f).alias("fit"), idx.alias("cluster_id")))
-        start += len(cents)
-    assigned = with_d.select("features", F.inline(F.array(*tagged)))
-    aggs = [F.count(F.lit(1)).alias("n")] + [
-        F.avg(F.col("features").getItem(i)).alias(f"c{i}") for i in range(width)
-    ]
-    rows = assigned.groupBy("fit", "cluster_id").agg(*aggs).collect()
-    out = []
-    for f, cents in enumerate(fits):
-        new = [list(c) for c in cents]
-        counts = [0] * len(cents)
-        out.append((new, counts))
-    for r in rows:
+    parts = features.select("features").mapInArrow(
+        _partial_sums(fits, metric), "fit int, cluster_id int, n bigint, sums array<double>")
+    totals = [F.sum("n").alias("n")] + [F.sum(F.col("sums")[i]).alias(f"c{i}") for i in range(width)]
+    out = [([list(c) for c in cents], [0] * len(cents)) for cents in fits]
+    for r in parts.groupBy("fit", "cluster_id").agg(*totals).collect():
         new, counts = out[r.fit]
         counts[r.cluster_id] = int(r.n)
-        new[r.cluster_id] = [float(r[f"c{i}"]) for i in range(width)]
+        new[r.cluster_id] = [r[f"c{i}"] / r.n for i in range(width)]
     return out
 
 
@@ -216,6 +241,7 @@ def fit_many(
         if len(cents) > MAX_CENTROIDS:
             raise ValueError(f"at most {MAX_CENTROIDS} centroids per fit")
     width = len(inits[0][0])
+    features = in_few_parts(features)
     _check_width(features, width)
     current = [[list(c) for c in cents] for cents in inits]
     history = [[(start_iteration, i, list(c), None) for i, c in enumerate(cents)] for cents in inits]

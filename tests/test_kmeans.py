@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from station_profiles.functions.vectors import distances, least_distance
 from station_profiles.operators import euclidean as eu
 from station_profiles.operators import kmeans as km
 
@@ -137,3 +138,22 @@ def test_wide_centroids_do_not_break_codegen(spark):
     total = ((pts - pts.mean(0)) ** 2).sum()
     got = {r.k: r.inertia for r in curve}
     assert got[1] == pytest.approx(total) and all(0 <= v <= total + 1e-9 for v in got.values())
+
+
+def test_passes_over_many_parts_start_few_tasks_and_agree_with_spark(spark):
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(300, 3)).round(1)
+    rows = spark.createDataFrame([(f"s{i}", p.tolist()) for i, p in enumerate(points)], "station string, features array<double>").repartition(100)
+    parts = km.in_few_parts(rows)
+    assert parts.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert km.in_few_parts(rows, rows_a_part=5).rdd.getNumPartitions() == max(60, spark.sparkContext.defaultParallelism)
+
+    fits = [points[:2].tolist(), points[:7].tolist()]
+    for metric in ("l1", "l2"):
+        least = parts.select(least_distance("features", fits[1], metric).alias("a"), F.array_min(distances("features", fits[1], metric)).alias("b"))
+        assert least.where("a <> b").count() == 0
+        for cents, (new, counts) in zip(fits, km._update_multi(parts, fits, metric)):
+            labels = {r.station: r.cluster_id for r in km.assign_clusters(rows, cents, metric).collect()}
+            ids = np.array([labels[f"s{i}"] for i in range(len(points))])
+            assert counts == np.bincount(ids, minlength=len(cents)).tolist()
+            assert np.allclose(new, [points[ids == c].mean(axis=0) for c in range(len(cents))])
