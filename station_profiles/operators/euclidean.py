@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from station_profiles.functions.vectors import distances
+from station_profiles.functions.vectors import least_distance
 from station_profiles.operators import kmeans as km
 
 # Exploration fits iterate until no coordinate moves by more than this, so
@@ -37,6 +37,7 @@ def kmeanspp_seeds(features: DataFrame, k: int, seed: int = 0) -> list[km.Vector
     """k starting centres drawn by seeded k-means++.  When fewer than k
     distinct vectors exist, the last centre is repeated; repeats never win a
     station (ties go to the lower id) and keep their position."""
+    features = km.in_few_parts(features)
     first = (
         features.select("station", "features")
         .orderBy(_uniform(seed, 0), F.col("station"))
@@ -47,15 +48,14 @@ def kmeanspp_seeds(features: DataFrame, k: int, seed: int = 0) -> list[km.Vector
         raise ValueError("no feature vectors to seed from")
     centres = [list(map(float, first[0].features))]
     for draw in range(1, k):
-        d2 = F.array_min(distances("features", centres, "l2"))
+        key = F.when(F.col("d2") > 0, -F.log(_uniform(seed, draw)) / F.col("d2"))
         pick = (
-            features.select("station", "features", d2.alias("d2"))
-            .where(F.col("d2") > 0)
-            .orderBy(-F.log(_uniform(seed, draw)) / F.col("d2"), F.col("station"))
+            features.select("station", "features", least_distance("features", centres, "l2").alias("d2"))
+            .orderBy(key.asc_nulls_last(), F.col("station"))
             .limit(1)
-            .collect()
+            .collect()[0]
         )
-        centres.append(list(map(float, pick[0].features)) if pick else list(centres[-1]))
+        centres.append(list(map(float, pick.features)) if pick.d2 > 0 else list(centres[-1]))
     return centres
 
 
@@ -97,9 +97,9 @@ def elbow_curve(
     models = km.fit_many(features, [seeds[:k] for k in ks], "l2", tol, max_iter)
     sums = []
     for k, m in zip(ks, models):
-        best = F.array_min(distances("features", m.centroids, "l2"))
+        best = least_distance("features", m.centroids, "l2")
         sums.append(F.sum(best).alias(f"k{k}"))
-    row = features.agg(*sums).collect()[0]
+    row = km.in_few_parts(features).agg(*sums).collect()[0]
     return spark.createDataFrame([(k, float(row[f"k{k}"])) for k in ks], "k int, inertia double")
 
 
