@@ -54,18 +54,23 @@ def _in_cells(features: DataFrame, n: int, total: int, seed: int) -> DataFrame:
         # Equal vectors are dealt out by name, so that no cell stays large.
         coin = F.pmod(F.xxhash64("station", "way", F.lit(seed + level)), F.lit(2)) == 1
         upper = (F.col("along") > F.col("middle")) | ((F.col("along") == F.col("middle")) & coin)
-        cells = placed.join(middle, ["way", "cell"]).select("station", "features", "way", (F.col("cell") * 2 + upper.cast("long")).alias("cell"))
+        cells = placed.join(F.broadcast(middle), ["way", "cell"]).select("station", "features", "way", (F.col("cell") * 2 + upper.cast("long")).alias("cell"))
 
     def nearest(cell: pd.DataFrame) -> pd.DataFrame:
         cell = cell.sort_values("station")
-        names, points = cell["station"].to_numpy(), np.stack(cell["features"].to_numpy())
-        found = []
-        for i, point in enumerate(points):
-            distance = np.sqrt(((points - point) ** 2).sum(axis=1))
-            order = np.argsort(distance, kind="stable")
-            order = order[order != i][:n]
-            found.append(pd.DataFrame({"station": names[i], "other": names[order], "distance": distance[order]}))
-        return pd.concat(found)
+        names, points, found = cell["station"].to_numpy(object), np.stack(cell["features"].to_numpy()), []
+        for start in range(0, len(points), 500):
+            some = points[start : start + 500]
+            distance = np.zeros((len(some), len(points)))
+            for k in range(points.shape[1]):
+                gap = some[:, k, None] - points[:, k]
+                distance += gap * gap
+            np.sqrt(distance, out=distance)
+            rows = np.arange(len(some))
+            distance[rows, start + rows] = np.inf
+            order = np.argsort(distance, axis=1, kind="stable")[:, : min(n, len(points) - 1)]
+            found.append((np.repeat(names[start : start + 500], order.shape[1]), names[order].ravel(), np.take_along_axis(distance, order, 1).ravel()))
+        return pd.DataFrame(dict(zip(("station", "other", "distance"), map(np.concatenate, zip(*found)))))
 
     return cells.groupBy("way", "cell").applyInPandas(nearest, "station string, other string, distance double")
 
