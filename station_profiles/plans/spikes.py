@@ -20,12 +20,11 @@ WHERE abs(temperature - median) > 30
 
 def split_spikes(readings: DataFrame, out_dir: str, limit: float = 30.0) -> tuple[DataFrame, DataFrame]:
     """Save the readings whose temperature lies more than ``limit`` degrees from
-    their station's median of that month of the year to ``out_dir/quarantine``,
-    with that median, and all others unchanged to ``out_dir/cleaned``.
+    their station's median of that month of the year to ``out_dir/judged/spike=true``,
+    with that median, and all others unchanged to ``out_dir/judged/spike=false``.
 
     Returns both stores.  Readings without a finite temperature are never
-    spikes.  Only the medians are gathered by station; the readings are filtered
-    where they lie, so a station with very many of them is no bottleneck."""
+    spikes.  Medians and readings meet in one join, whose rows are written once."""
     spark, month = readings.sparkSession, F.month("ts")
     medians = f"{out_dir}/medians"
     exact_medians(readings.withColumn("month", month), ["station", "month"], "temperature").write.parquet(medians)
@@ -33,9 +32,10 @@ def split_spikes(readings: DataFrame, out_dir: str, limit: float = 30.0) -> tupl
     judged = readings.join(medians, (F.col("station") == F.col("name")) & (month == F.col("month")), "left")
     finite = F.abs("temperature") < float("inf")
     spike = F.coalesce(finite & (F.abs(F.col("temperature") - F.col("median")) > limit), F.lit(False))
-    judged.where(spike).select(*readings.columns, "median").write.parquet(f"{out_dir}/quarantine")
-    judged.where(~spike).select(*readings.columns).write.parquet(f"{out_dir}/cleaned")
-    return spark.read.parquet(f"{out_dir}/quarantine"), spark.read.parquet(f"{out_dir}/cleaned")
+    rows = judged.select(*readings.columns, F.when(spike, F.col("median")).alias("median"), spike.alias("spike"))
+    rows.write.partitionBy("spike").parquet(f"{out_dir}/judged")
+    saved = spark.read.schema(rows.schema).parquet(f"{out_dir}/judged")
+    return saved.where("spike").drop("spike"), saved.where("not spike").select(*readings.columns)
 
 
 def quarantine_temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

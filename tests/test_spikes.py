@@ -5,6 +5,7 @@ import random
 import statistics as st
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from station_profiles.operators import medians
@@ -50,3 +51,16 @@ def test_spikes_match_sql_and_other_readings_stay(spark, data_root, scratch, fol
     both = cleaned.unionByName(quarantine.drop("median"))
     code = lambda df: df.select(F.xxhash64(*readings.columns).alias("c")).groupBy("c").count()
     assert code(both).exceptAll(code(readings)).isEmpty() and code(readings).exceptAll(code(both)).isEmpty()
+
+
+def test_readings_meet_their_medians_once(spark, sf001, scratch, monkeypatch):
+    writes, parquet = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **k: writes.append(path) or parquet(self, path, *a, **k))
+    quarantine, cleaned = spikes.split_spikes(tables.readings(spark, sf001), scratch)
+    assert len(writes) == 2  # the medians, and all readings in one pass
+    assert quarantine.count() + cleaned.count() == tables.readings(spark, sf001).count()
+
+
+def test_no_readings_give_two_empty_stores(spark, sf001, scratch):
+    quarantine, cleaned = spikes.split_spikes(tables.readings(spark, sf001).limit(0), scratch)
+    assert quarantine.columns == [*cleaned.columns, "median"] and quarantine.isEmpty() and cleaned.isEmpty()
