@@ -1,9 +1,9 @@
 """Strict parsing of observation times into ``timestamp_ntz``.
 
 A time is accepted only when it has exactly the expected shape and names a
-real calendar minute: no February 30, no month 13, no 24:00.  The check is
-arithmetic on the captured fields, so it never depends on the session time
-zone and never raises under ANSI mode.
+real calendar minute: no February 30, no month 13, no 24:00.  The shape is
+checked first and the cast then judges the calendar, so the result never
+depends on the session time zone and nothing raises under ANSI mode.
 """
 
 from __future__ import annotations
@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Supported time layouts: (regex with groups year, month, day, hour, minute order given below).
+# Supported time layouts.
 ISO_MINUTE = "yyyy-MM-dd HH:mm"
 DAY_FIRST_MINUTE = "d/M/yyyy H:mm"
 
 _LAYOUTS = {
-    # layout: (pattern, group index of year, month, day, hour, minute)
-    ISO_MINUTE: (r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})$", (1, 2, 3, 4, 5)),
-    DAY_FIRST_MINUTE: (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$", (3, 2, 1, 4, 5)),
+    # layout: (pattern, its groups in the order year-month-day hour:minute)
+    ISO_MINUTE: (r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})", "$1-$2-$3 $4:$5"),
+    DAY_FIRST_MINUTE: (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})", "$3-$2-$1 $4:$5"),
 }
 
 
@@ -26,25 +26,7 @@ def parse_minute_time(text: Column, layout: str = ISO_MINUTE) -> Column:
     """``timestamp_ntz`` of ``text`` in ``layout``, or null when malformed."""
     if layout not in _LAYOUTS:
         raise ValueError(f"unsupported time layout {layout!r}; use one of {sorted(_LAYOUTS)}")
-    pattern, (gy, gm, gd, gh, gmi) = _LAYOUTS[layout]
-    shaped = F.coalesce(text.rlike(pattern), F.lit(False))
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i).cast("int")
-
-    year, month, day, hour, minute = part(gy), part(gm), part(gd), part(gh), part(gmi)
-    month_ok = month.between(1, 12)
-    last_day = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    valid = (
-        shaped
-        & month_ok
-        & hour.between(0, 23)
-        & minute.between(0, 59)
-        & (year >= 1)
-    )
-    # Nested so that make_date / last_day only see in-range months.
-    day_ok = F.when(valid, day.between(1, last_day)).otherwise(F.lit(False))
-    return F.when(
-        valid & day_ok,
-        F.make_timestamp_ntz(year, month, day, hour, minute, F.lit(0)),
-    )
+    pattern, groups = _LAYOUTS[layout]
+    iso = F.regexp_replace(text, pattern + r"[\s\S]*", groups)
+    # The cast knows a year 0, the calendar does not.
+    return F.when(text.rlike(pattern + "$"), F.regexp_replace(iso, "^0000.*", "").try_cast("timestamp_ntz"))

@@ -18,47 +18,46 @@ executors and splits with the input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from station_profiles.functions.calendar import ISO_MINUTE, parse_minute_time
-from station_profiles.functions.numbers import is_number, to_double
+from station_profiles.functions.numbers import to_double
 
 MISSING = "M"
 ACCEPTED_COLUMNS = ("batch_id", "line_no", "station", "ts", "temperature", "humidity")
 
 
-def _measure(tok: Column) -> tuple[Column, Column, Column]:
-    missing = tok == F.lit(MISSING)
-    ok = missing | F.coalesce(is_number(tok), F.lit(False))
-    value = F.when(~missing, to_double(tok))
-    return missing, ok, value
-
-
 def parse_lines(lines: DataFrame, time_layout: str | tuple[str, ...] = ISO_MINUTE, line_col: str = "line") -> DataFrame:
     """All input columns plus ``station, ts, temperature, humidity`` and
     ``reason`` (null for a well-formed line).  With several layouts a time may
-    be written in any of them."""
+    be written in any of them.
+
+    Fields and values are columns of their own before they are judged, so
+    each line is split once and each field parsed once."""
     layouts = (time_layout,) if isinstance(time_layout, str) else time_layout
-    fields = F.split(F.col(line_col), ",", -1)
-    n = F.size(fields)
-    station = F.get(fields, 0)
-    t_missing, t_ok, t_val = _measure(F.get(fields, 2))
-    h_missing, h_ok, h_val = _measure(F.get(fields, 3))
-    ts = F.coalesce(*[parse_minute_time(F.get(fields, 1), layout) for layout in layouts])
-    both = ~t_missing & ~h_missing
+    split = lines.select("*", F.split(F.col(line_col), ",", -1).alias("_fields"))
+    field = lambda i: F.get("_fields", F.lit(i))
+    values = split.select(
+        "*",
+        F.coalesce(*[parse_minute_time(field(1), layout) for layout in layouts]).alias("_ts"),
+        to_double(field(2)).alias("_temperature"),
+        to_double(field(3)).alias("_humidity"),
+    )
+    enough = F.size("_fields") >= 4
+    t_missing, h_missing = field(2) == MISSING, field(3) == MISSING
     reason = (
-        F.when(n < 4, F.lit("too_few_fields"))
-        .when(~t_ok, F.lit("bad_temperature"))
-        .when(~h_ok, F.lit("bad_humidity"))
-        .when(both & ts.isNull(), F.lit("bad_time"))
+        F.when(~enough, F.lit("too_few_fields"))
+        .when(~t_missing & F.col("_temperature").isNull(), F.lit("bad_temperature"))
+        .when(~h_missing & F.col("_humidity").isNull(), F.lit("bad_humidity"))
+        .when(~t_missing & ~h_missing & F.col("_ts").isNull(), F.lit("bad_time"))
     )
-    return lines.select(
-        "*",
-        F.when(n >= 4, station).alias("station"),
-        F.when(n >= 4, ts).alias("ts"),
-        F.when(n >= 4, t_val).alias("temperature"),
-        F.when(n >= 4, h_val).alias("humidity"),
+    return values.select(
+        *[F.col(f"`{c}`") for c in lines.columns],
+        F.when(enough, field(0)).alias("station"),
+        F.when(enough, F.col("_ts")).alias("ts"),
+        F.when(enough, F.col("_temperature")).alias("temperature"),
+        F.when(enough, F.col("_humidity")).alias("humidity"),
         reason.alias("reason"),
     )
 

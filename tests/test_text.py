@@ -48,6 +48,20 @@ def test_reading_line_rules(spark):
     assert got[12].reason == "bad_temperature" and got[13].reason == "bad_temperature"
 
 
+def test_a_line_is_split_once_and_its_time_read_once(spark, capsys):
+    reading_lines.parse_lines(lines(spark, ["A,2021-01-01 10:00,1,2"])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("split(line") == 1 and plan.count("([0-9]{4})-([0-9]{2})") == 2  # its shape, then its value
+
+
+@pytest.mark.parametrize("layout,time,want", [
+    ("yyyy-MM-dd HH:mm", "0001-01-01 00:00", dt.datetime(1, 1, 1)), ("yyyy-MM-dd HH:mm", "0000-01-01 00:00", None),
+    ("yyyy-MM-dd HH:mm", "2020-1-01 00:00", None), ("d/M/yyyy H:mm", "29/2/2020 7:05", dt.datetime(2020, 2, 29, 7, 5)),
+    ("d/M/yyyy H:mm", "29/2/2021 7:05", None), ("d/M/yyyy H:mm", "2/13/2020 7:05", None)])
+def test_times_are_real_minutes_in_the_layout(spark, layout, time, want):
+    assert parse(spark, [f"A,{time},1,2"], layout)[1].ts == want
+
+
 def test_day_first_layout(spark):
     got = parse(spark, ["A,5/3/2020 7:05,1,2", "A,2020-03-05 07:05,1,2", "A,31/4/2020 7:05,1,2"], "d/M/yyyy H:mm")
     assert got[1].ts == dt.datetime(2020, 3, 5, 7, 5)
