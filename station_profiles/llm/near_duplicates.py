@@ -97,7 +97,7 @@ def _differences(size: int, percent: int):
         lengths = [len(codes) for *_, codes in rows]
         columns = [np.repeat(np.array(column), lengths) for column in list(zip(*rows))[:-1]]
         columns.append(np.concatenate([codes for *_, codes in rows]).astype(np.int64))
-        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["centre", "node", "part", "seeks", "added", "shown", "code"])
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["centre", "node", "part", "seeks", "excess", "size", "shown", "code"])
 
     def differ(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, centre, rows, held = None, None, [], 0
@@ -109,10 +109,13 @@ def _differences(size: int, percent: int):
                 added = np.setdiff1d(own, centre, assume_unique=True)
                 removed = np.setdiff1d(centre, own, assume_unique=True)
                 codes = np.concatenate([added, removed])
-                # With fewer differences in common, a text that isn't linked with the centre isn't linked with this one.
-                need = (percent * len(added) + 100 * len(removed)) // (100 + percent) + 1
+                # Two texts are linked if twice their common differences reach the sum of both excesses, in units of 100 + percent.
+                excess = (100 + percent) * len(codes) - (100 - percent) * len(own)
                 linked = 100 * (len(own) - len(added)) >= percent * (len(centre) + len(added))
-                rows.append((a.as_py(), b.as_py(), part.as_py(), not linked, len(added), len(codes) - need + 1, codes))
+                # The least that this text has in common with one it is linked with, if the
+                # other isn't linked with the centre and, where this one isn't either, has no smaller excess.
+                need = (percent * len(added) + 100 * len(removed)) // (100 + percent) + 1 if linked else -(-excess // (100 + percent))
+                rows.append((a.as_py(), b.as_py(), part.as_py(), not linked, excess, len(codes), len(codes) - need + 1, codes))
                 held += len(codes)
                 if held > 100_000:
                     yield batch_of(rows)
@@ -140,26 +143,31 @@ def pairs_by_differences(around: DataFrame, documents: DataFrame, size: int, per
     ``home`` and a text ``b`` in ``part``.  Texts that the centre links are found at once.
 
     A text x that isn't linked with the centre can be linked with m only if x and m
-    differ from the centre in the same shingles, in about half of all those of m.  So
-    m shows just enough of its differences that one of them must be among those of x,
-    and of these the ones that fewest texts x have.  Members of one part that the centre
+    differ from the centre in the same shingles, in about half of all those of m, and
+    in more if m isn't linked with the centre either.  So m shows just enough of its
+    differences that one of them must be among those of x, and of these the ones that
+    fewest texts x have.  Where x and m meet first, enough differences must be left for
+    a link.  Members of one part that the centre
     links are alike to every x if they differ in as many shingles and in the same ones of those
     that any x has; one of them stands for all.  A text that misses the threshold
     narrowly thus meets few members of a large group of copies, and no link is lost."""
     differences = saved(with_texts(around.select("a", "b", "part"), documents).mapInArrow(
-        _differences(size, percent), "centre long, node long, part long, seeks boolean, added long, shown long, code long"), "differences")
-    x = differences.where("seeks").select("centre", "code", F.col("node").alias("x"), F.col("part").alias("p"))
-    counted = saved(differences.join(x.groupBy("centre", "code").agg(F.count("*").alias("n")), ["centre", "code"], "left"), "counted-differences")
-    same = ["centre", "part", "added", "shown", "codes", "common"]
-    alike = (counted.where("not seeks").groupBy("centre", "part", "node", "added", "shown")
-             .agg(F.count("*").alias("codes"), F.bit_xor(F.when(F.col("n").isNotNull(), F.xxhash64("code"))).alias("common"))
+        _differences(size, percent), "centre long, node long, part long, seeks boolean, excess long, size long, shown long, code long"), "differences")
+    seekers = differences.where("seeks").groupBy("centre", "code").agg(F.count("*").alias("n"))
+    counted = saved(differences.join(seekers, ["centre", "code"], "left"), "counted-differences")
+    same = ["centre", "part", "excess", "size", "shown", "common"]
+    alike = (counted.where("not seeks").groupBy("centre", "part", "node", "excess", "size", "shown")
+             .agg(F.bit_xor(F.when(F.col("n").isNotNull(), F.xxhash64("code"))).alias("common"))
              .where("common is not null").groupBy(same).agg(F.min("node").alias("node")).select("centre", "node"))
     rarest = Window.partitionBy("centre", "node").orderBy("n", "code")
-    m = (counted.where("seeks").unionByName(counted.where("not seeks").join(alike, ["centre", "node"], "left_semi"))
-         .withColumn("place", F.row_number().over(rarest)).where("place <= shown and n is not null")
-         .select("centre", "code", F.col("node").alias("m"), F.col("part").alias("q")))
+    placed = saved(counted.where("seeks").unionByName(counted.where("not seeks").join(alike, ["centre", "node"], "left_semi"))
+                   .withColumn("place", F.dense_rank().over(rarest)).where("n is not null").withColumn("left", F.col("size") - F.col("place")), "placed-differences")
+    x = placed.where("seeks").select("centre", "code", F.col("node").alias("x"), F.col("part").alias("p"), F.col("excess").alias("excess_x"), F.col("left").alias("left_x"))
+    m = placed.where("place <= shown").select("centre", "code", F.col("node").alias("m"), F.col("part").alias("q"), "seeks", "excess", "left")
+    enough = 2 * (100 + percent) * (1 + F.least("left", "left_x")) >= F.col("excess") + F.col("excess_x")
+    once = ~F.col("seeks") | (F.struct("excess", "m") < F.struct("excess_x", "x"))
     linked = differences.where("not seeks").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    return (x.join(m, (x.centre == m.centre) & (x.code == m.code) & (x.p != m.q))
+    return (x.join(m, (x.centre == m.centre) & (x.code == m.code) & (x.p != m.q) & once & enough)
             .select(F.least("x", "m").alias("a"), F.greatest("x", "m").alias("b"))
             .union(around.where("part <> home").select("a", "b").join(linked, ["a", "b"], "left_semi")).distinct())
 

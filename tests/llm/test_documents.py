@@ -234,3 +234,25 @@ def test_language_model_knows_word_order(spark):
     for i in range(50):
         assert got[i].base_score == pytest.approx(got[1000 + i].base_score)
         assert got[i].score > got[1000 + i].score + 10
+
+
+def test_copies_with_changes_of_their_own_are_few_candidates(spark):
+    """Copies that all miss the threshold share places they changed, not what they wrote there."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(70)]
+    texts = {0: base}
+    for i in range(1, 300):
+        texts[i] = list(base)
+        for change in rng.sample(range(70), rng.randint(1, 8)):
+            texts[i][change] = f"c{i}-{change}"
+        del texts[i][(start := rng.randrange(66)) : start + rng.choice([0, 0, 2, 4])]
+    texts[300] = [*texts[299][:-1], "end"]
+    sets = {i: {tuple(t[k:k + 3]) for k in range(len(t) - 2)} for i, t in texts.items()}
+    linked = lambda a, b: 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+    far = {i for i in texts if not linked(0, i)}
+    want = {(a, b) for a in texts for b in texts if 0 < a < b and (a in far or b in far) and linked(a, b)}
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    around = spark.createDataFrame([(0, 0, i, i if i in far else 0) for i in texts if i], "a long, home long, b long, part long")
+    got = {(r.a, r.b) for r in near_duplicates.pairs_by_differences(around, table, 3, 85).collect()}
+    assert len(far) > 200 and (299, 300) in want and want <= got
+    assert len(got) < 2 * len(texts)
